@@ -17,12 +17,16 @@ def distinct_raters_per_movie(ratings: DataFrame, rsd: float = 0.02) -> DataFram
     )
 
 
-def dataset_totals(ratings: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct raters, movies and (user, movie) pairs; exact row count."""
+def dataset_totals(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct raters, movies and (user, movie) pairs; exact row count.
+
+    At rsd 0.01 each sketch has 2^14 registers (standard error about 0.8%);
+    a pair enters the sketch as one 64-bit hash of (userId, movieId).
+    """
     return ratings.agg(
         F.approx_count_distinct("userId", rsd).cast("long").alias("raters_est"),
         F.approx_count_distinct("movieId", rsd).cast("long").alias("items_est"),
-        F.approx_count_distinct(F.struct("userId", "movieId"), rsd).cast("long").alias("pairs_est"),
+        F.approx_count_distinct(F.xxhash64("userId", "movieId"), rsd).cast("long").alias("pairs_est"),
         F.count("*").alias("rows"),
     )
 

@@ -22,12 +22,16 @@ def typed_messages(messages: DataFrame) -> DataFrame:
     ``from_json`` with the declared schema types each field; a mistyped field
     (``"4"``, ``3.5``) is null, a null or non-object value leaves all 28 null.
     """
+    # The parse sits in a one-element explode: a filter on the typed fields
+    # (such as ``valid``) cannot be pushed below a generator, so Catalyst never
+    # substitutes ``from_json`` into each field reference and every message is
+    # parsed exactly once.
     parsed = messages.select(
         "partition",
         "offset",
         F.col("timestamp").alias("arrival"),
         F.col("value").cast("string").alias("raw"),
-        message_fields("value").alias("m"),
+        F.explode(F.array(message_fields("value"))).alias("m"),
     )
     nulls = sum(
         (F.when(F.col("m").isNull() | quoted_field(f).isNull(), 1).otherwise(0) for f in schemas.MESSAGE_FIELDS),
