@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import newest
 
 # Share of triples held out for testing, in 1/10000 units of the hash space.
 _BUCKETS = 10000
@@ -15,26 +14,23 @@ def training_triples(ratings: DataFrame, viewers: DataFrame, films: DataFrame) -
     """Rows with rating 1..5 and a known user and movie, reduced per (userId, movieId)
     to the rating of the latest timestamp (null timestamps oldest; ties: higher rating).
 
-    The reduction is a ``max`` over (has-timestamp, timestamp, rating), an
-    aggregate Spark combines map-side; no window holds a whole group.
+    The latest row is found with one number per row, ``timestamp * 10 + rating``
+    as an exact 38-digit decimal (ratings are 1..5, so the timestamp decides
+    first and the rating breaks ties). ``max`` over it is a hash aggregate that
+    Spark combines map-side; pairs whose timestamps are all null take their
+    highest rating.
     """
     valid = (
         ratings.where(F.col("rating").between(1, 5))
         .join(viewers.select("userId"), "userId", "left_semi")
         .join(films.select("movieId"), "movieId", "left_semi")
     )
-    latest = newest(
-        [
-            F.col("timestamp").isNotNull().cast("int"),
-            F.coalesce(F.col("timestamp"), F.lit(0)),
-            F.col("rating"),
-        ],
-        [],
-    )
+    key = F.col("timestamp").cast("decimal(38,0)") * F.lit(10) + F.col("rating")
+    latest = F.when(F.col("_k").isNull(), F.col("_r")).otherwise(F.pmod(F.col("_k"), F.lit(10)).cast("int"))
     return (
         valid.groupBy("userId", "movieId")
-        .agg(latest.alias("_l"))
-        .select("userId", "movieId", F.col("_l._o2").alias("rating"))
+        .agg(F.max(key).alias("_k"), F.max("rating").alias("_r"))
+        .select("userId", "movieId", latest.alias("rating"))
     )
 
 
