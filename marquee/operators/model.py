@@ -15,6 +15,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.columns import dmy_text, film_genres, parse_dmy_date
 from marquee.operators.triples import add_folds
 
 
@@ -265,3 +266,39 @@ def recommend_by_title(
     return top.join(
         films.select(F.col("movieId").cast("int").alias("movieId"), "movie_title"), "movieId"
     ).select("title", "rank", F.col("movieId").cast("long").alias("movieId"), "movie_title")
+
+
+def title_response(recommended: DataFrame, title_movies: DataFrame, films: DataFrame) -> DataFrame:
+    """One row per recommended-for title: the asked movie and the ranked recommendations.
+
+    ``recommended`` is the output of :func:`recommend_by_title`. Each movie is
+    described by movieId, movie_title, genre (list), genres (the list as
+    ``', '``-joined text for display) and release_date (``dd-MM-yyyy``). The
+    asked movie is the title's movie with the smallest movieId. The list per
+    title holds at most the recommender's result limit, so ``collect_list`` is
+    bounded.
+    """
+    details = films.select(
+        "movieId",
+        F.struct(
+            "movieId",
+            "movie_title",
+            film_genres().alias("genre"),
+            F.array_join(film_genres(), ", ").alias("genres"),
+            dmy_text(parse_dmy_date("release_date")).alias("release_date"),
+        ).alias("movie"),
+    )
+    asked = (
+        title_movies.join(details, "movieId")
+        .groupBy("title")
+        .agg(F.min(F.struct("movieId", "movie")).alias("_a"))
+        .select("title", F.col("_a.movie").alias("asked"))
+    )
+    recs = (
+        recommended.select("title", "rank", "movieId")
+        .join(details, "movieId")
+        .groupBy("title")
+        .agg(F.array_sort(F.collect_list(F.struct("rank", "movie"))).alias("_r"))
+        .select("title", F.transform("_r", lambda x: x.getField("movie")).alias("recommendations"))
+    )
+    return asked.join(recs, "title").select("title", "asked", "recommendations")

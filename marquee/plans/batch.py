@@ -19,12 +19,13 @@ from marquee.workspace import run_dir
 def etl_denormalised_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join ratings, users and movies into 28-field records and write them as JSON.
 
-    The records are written once; the null profile printed by the ETL is then
-    computed from the written files (a column scan, no second join).
+    The null profile the ETL reports is computed from the columnar inputs (the
+    same join, broadcast-sized sides), which is cheaper than parsing the JSON
+    output again; it is written next to the records.
     """
-    out = write_json(records(spark, data_dir), spark, "etl_denormalised_ratings", schemas.RECORD)
-    profile = run_dir(spark, "etl_null_profile_report")
-    null_profile(out).coalesce(1).write.json(profile)
+    recs = records(spark, data_dir)
+    out = write_json(recs, spark, "etl_denormalised_ratings", schemas.RECORD)
+    null_profile(recs).coalesce(1).write.json(run_dir(spark, "etl_null_profile_report"))
     return out
 
 

@@ -206,3 +206,21 @@ def test_recommend_by_title_brute_force(spark, fitted):
             next(c for m, (c, s) in expected[t] if m == r.movieId) if r.movieId in dict(expected[t]) else -1
             for r in rows
         ]
+
+
+def test_title_response_matches_recommendations(spark, fitted):
+    folder, model, users, items = fitted
+    recs = {}
+    for r in models.recommend_by_title(spark, folder).collect():
+        recs.setdefault(r.title, []).append(r)
+    films = {f.movieId: f for f in table(spark, folder, "films").collect()}
+    out = models.recommend_by_title_response(spark, folder).collect()
+    assert {r.title for r in out} == set(recs)
+    for row in out:
+        want = [r.movieId for r in sorted(recs[row.title], key=lambda r: r.rank)]
+        assert [m.movieId for m in row.recommendations] == want
+        asked = min(m for m, f in films.items() if f.movie_title == row.title)
+        assert row.asked.movieId == asked and row.asked.movie_title == row.title
+        for m in row.recommendations:
+            assert m.movie_title == films[m.movieId].movie_title
+            assert m.genres == ", ".join(m.genre)
