@@ -18,11 +18,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def quoted(name: str) -> Column:
-    """Column reference that survives names such as ``Children's`` or ``Film-Noir``."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def parse_dmy_date(text: str | Column) -> Column:
     """``d-MMM-yyyy`` text to a date; anything else (bad shape, impossible day) is null.
 
@@ -53,11 +48,6 @@ def film_genres() -> Column:
     return genre_list([(by_genre[g], g) for g in schemas.GENRES])
 
 
-def message_genres() -> Column:
-    """Genre list of a parsed message (flag fields named by genre)."""
-    return genre_list([(quoted(g), g) for g in schemas.GENRES])
-
-
 def utc_iso_text(unix_seconds: str | Column) -> Column:
     """Unix seconds as ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC, whatever the session time zone.
 

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.functions.columns import genre_list, message_fields, newest, parse_dmy_date, utc_iso_text
 
-# Columns every parsed message carries besides its typed fields.
-BROKER = ["partition", "offset", "arrival"]
-
-
 def typed_messages(messages: DataFrame) -> DataFrame:
     """Broker columns + the 28 typed fields (``m``) + ``missing`` (null fields) + ``valid``.
 
@@ -34,16 +30,12 @@ def typed_messages(messages: DataFrame) -> DataFrame:
         F.explode(F.array(message_fields("value"))).alias("m"),
     )
     nulls = sum(
-        (F.when(F.col("m").isNull() | quoted_field(f).isNull(), 1).otherwise(0) for f in schemas.MESSAGE_FIELDS),
+        (F.when(F.col("m").getField(f).isNull(), 1).otherwise(0) for f in schemas.MESSAGE_FIELDS),
         F.lit(0),
     )
     return parsed.withColumn("missing", nulls.cast("int")).withColumn("valid", F.col("missing") == 0)
 
 
-def quoted_field(name: str):
-    return F.col("m").getField(name)
-
-
 def _typed_columns() -> list:
     m = F.col("m")
     return [

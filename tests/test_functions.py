@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from marquee import schemas
 from marquee.functions.columns import (
     dmy_text,

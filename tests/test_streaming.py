@@ -5,8 +5,6 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from marquee.plans.sql import oracle_statements
 from marquee.sources.messages import stream_messages
 from marquee.streaming.counts import counts_table, run_running_counts
