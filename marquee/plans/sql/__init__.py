@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used as tests.
+"""SQL statements (DuckDB dialect) stating what some jobs return, used as tests.
 
 Each ``<job>.sql`` file beside this module runs over the tables registered as
 views under their names and returns the job's rows.
