@@ -23,7 +23,7 @@ import numpy as np
 BLANK = "\t-\r \x85\xa0  -     　"
 
 #: Pieces kept per Python worker before the memory is started afresh.
-MEMORY_PIECES = 800_000
+MEMORY_PIECES = 1_500_000
 
 #: Longer texts are encoded in slices of about this many characters.
 SLICE_CHARS = 1_000_000
