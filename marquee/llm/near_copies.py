@@ -177,14 +177,14 @@ class Join:
 
     def match(self, depth: int) -> None:
         """Find the links under common prefixes of ``depth`` slots."""
-        likely = self.least - 0.09  # three standard errors of the estimate
+        error = 0.03  # standard error of likeness() near the threshold
         trees = self.nodes.select("node", "trees")
         rows = self.under_prefixes(depth)
         central = rows.groupBy("node").agg(F.count("*").alias("n"))
         first = rows.join(central, "node").groupBy("tree", "prefix").agg(F.max(F.struct("n", "node", "class")).alias("first"))
         stars = rows.join(first, ["tree", "prefix"]).where(F.col("class") != F.col("first.class"))
         stars = stars.select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
-        stars = stars.join(trees.toDF("a", "s"), "a").join(trees.toDF("b", "t"), "b").where(likeness(F.col("s"), F.col("t")) >= likely)
+        stars = stars.join(trees.toDF("a", "s"), "a").join(trees.toDF("b", "t"), "b").where(likeness(F.col("s"), F.col("t")) >= self.least - 3 * error)
         self.merge(self.verify(stars.select("a", "b")))
 
         rows = self.under_prefixes(depth).join(trees, "node")
@@ -192,7 +192,9 @@ class Join:
         largest = rows.groupBy("tree", "prefix", "class").count().groupBy("tree", "prefix").agg(F.max(F.struct("count", "class")).alias("largest"))
         apart = rows.join(largest, ["tree", "prefix"]).where(F.col("class") != F.col("largest.class")).drop("largest")
         x, y = apart.alias("x"), rows.alias("y")
-        near = likeness(F.col("x.trees"), F.col("y.trees")) >= likely
+        # Lone pairs were all verified above. In a crowd one link of many is enough to join a
+        # class, so only pairs that are likely links need verifying.
+        near = likeness(F.col("x.trees"), F.col("y.trees")) >= self.least - error
         same = (F.col("x.tree") == F.col("y.tree")) & (F.col("x.prefix") == F.col("y.prefix")) & (F.col("x.class") != F.col("y.class"))
         pairs = x.join(y, same & near).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         self.merge(self.verify(pairs))
