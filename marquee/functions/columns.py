@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee import schemas
 
@@ -14,6 +15,10 @@ from marquee import schemas
 _DMY_SHAPE = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"
 
 
+# Unix seconds of the first and last second of the years 0001 to 9999.
+UNIX_RANGE = (-62_135_596_800, 253_402_300_799)
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -75,10 +80,20 @@ def is_blank(text: str | Column) -> Column:
 def message_fields(value: str | Column) -> Column:
     """Message bytes or text -> struct of the 28 typed fields.
 
-    A wrongly typed field is null; a null or non-object value gives a struct of
-    nulls (or a null struct), so every field reads as null.
+    A wrongly typed field is null, and so is a time outside the years 0001 to 9999.
+    A value that is not exactly one JSON object gives a null struct, so every field
+    reads as null. To tell, the text is parsed as the only element of an array; the
+    one-element ``transform`` parses it once, however often the result is used.
     """
-    return F.from_json(_col(value).cast("string"), schemas.MESSAGE)
+    text = F.concat(F.lit("["), _col(value).cast("string"), F.lit("]"))
+    parsed = F.from_json(text, T.ArrayType(schemas.MESSAGE), {"allowSingleQuotes": "false"})
+
+    def only(found: Column) -> Column:
+        time = found[0].getField("timestamp")
+        in_range = F.when(time.between(*UNIX_RANGE), time)
+        return F.when(F.size(found) == 1, found[0].withField("timestamp", in_range))
+
+    return F.transform(F.array(parsed), only)[0]
 
 
 def newest(order: Sequence[str | Column], fields: Sequence[str]) -> Column:

@@ -38,6 +38,6 @@ def duplicate_titles(films: DataFrame) -> DataFrame:
 
 def unrated_films(films: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movies no rating row refers to (anti join on movieId)."""
-    return films.join(ratings.select("movieId"), "movieId", "left_anti").select(
+    return films.join(ratings.select("movieId").distinct(), "movieId", "left_anti").select(
         "movieId", "movie_title"
     )

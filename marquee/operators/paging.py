@@ -111,8 +111,9 @@ def request_status(
         user_hits, (F.col("route") == "user") & (F.col("arg") == F.col("userId")), "left"
     ).join(movie_hits, (F.col("route") == "movie") & (F.col("arg") == F.col("movieId")), "left")
     page_hits = F.when(
-        (F.col("route") == "page") & (F.col("arg") >= 0),
-        F.greatest(F.lit(0), F.least(F.lit(page_size), total - F.col("arg") * page_size)),
+        # Comparing first keeps huge page numbers from overflowing in the product.
+        (F.col("route") == "page") & (F.col("arg") >= 0) & (F.col("arg") <= total / page_size),
+        F.least(F.lit(page_size), total - F.col("arg") * page_size),
     )
     hits = F.coalesce(F.col("_uh"), F.col("_mh"), page_hits, F.lit(0)).cast("long")
     return joined.select(

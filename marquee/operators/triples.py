@@ -19,19 +19,19 @@ def training_triples(ratings: DataFrame, viewers: DataFrame, films: DataFrame) -
     first and the rating breaks ties). ``max`` over it is a hash aggregate that
     Spark combines map-side; pairs whose timestamps are all null take their
     highest rating.
+
+    Pairs are reduced before users and movies are looked up, so the shuffle is on
+    both keys and one user with a large share of all ratings spreads over all tasks.
     """
-    valid = (
-        ratings.where(F.col("rating").between(1, 5))
-        .join(viewers.select("userId"), "userId", "left_semi")
-        .join(films.select("movieId"), "movieId", "left_semi")
-    )
     key = F.col("timestamp").cast("decimal(38,0)") * F.lit(10) + F.col("rating")
     latest = F.when(F.col("_k").isNull(), F.col("_r")).otherwise(F.pmod(F.col("_k"), F.lit(10)).cast("int"))
-    return (
-        valid.groupBy("userId", "movieId")
+    current = (
+        ratings.where(F.col("rating").between(1, 5))
+        .groupBy("userId", "movieId")
         .agg(F.max(key).alias("_k"), F.max("rating").alias("_r"))
         .select("userId", "movieId", latest.alias("rating"))
     )
+    return current.join(viewers.select("userId"), "userId", "left_semi").join(films.select("movieId"), "movieId", "left_semi")
 
 
 def hash_bucket(seed: int, *cols: str) -> F.Column:

@@ -40,12 +40,10 @@ def write_parquet(df: DataFrame, spark: SparkSession, job: str, **opts) -> DataF
     for k, v in opts.items():
         if k == "partitionBy":
             writer = writer.partitionBy(*v)
-        elif k == "sortWithinPartitions":
-            continue
         else:
             writer = writer.option(k, v)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # an empty table has no file to take it from
 
 
 def write_json(df: DataFrame, spark: SparkSession, job: str, schema: T.StructType) -> DataFrame:

@@ -7,17 +7,22 @@ broker columns (offset, partition, timestamp, topic, value), is read from a fold
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee import schemas
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    """A file path becomes (its folder, a glob for the file name)."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        return os.path.dirname(path) or ".", os.path.basename(path)
+def _split(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file path becomes (its folder, a glob for the file name); a folder stays as it is.
+
+    Asks the path's own store, since a folder in a shared store may be named like a file.
+    """
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(where) and store.getFileStatus(where).isFile():
+        return posixpath.dirname(path) or ".", posixpath.basename(path)
     return path, None
 
 
@@ -46,7 +51,7 @@ def stream_messages(
         return reader.load().select("offset", "partition", "timestamp", "topic", "value")
     if path is None:
         raise ValueError("either path or kafka_options is required")
-    folder, glob = _split(path)
+    folder, glob = _split(spark, path)
     reader = spark.readStream.schema(schemas.RATING_MESSAGES)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

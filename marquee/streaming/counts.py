@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.messages import parse_messages
-from marquee.streaming.store import UpsertTable
+from marquee.streaming.store import UpsertTable, query_id
 
 COUNTS = T.StructType([
     T.StructField("movieId", T.IntegerType()),
@@ -37,16 +37,23 @@ def running_counts(stream: DataFrame) -> DataFrame:
 
 
 def run_running_counts(stream: DataFrame, table: UpsertTable, checkpoint: str):
-    """Run the live aggregation until the source is drained (available-now trigger)."""
+    """Run the live aggregation until the source is drained (available-now trigger).
+
+    The totals live in the checkpoint, so a table goes with one checkpoint: another
+    one would start counting at 0, and is refused.
+    """
     table.create()
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
+        query = query_id(changed.sparkSession, checkpoint)
+        if table.queries() - {query}:
+            raise ValueError(f"{table.path} holds the totals of another checkpoint")
         rows = changed.select(
             "movieId", "ratings", "rating_sum",
             (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"),
             F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("_order"),
         )
-        table.upsert(rows, batch_id)
+        table.upsert(rows, batch_id, query)
 
     query = (
         running_counts(stream)

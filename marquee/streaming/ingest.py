@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.messages import latest_per_key, parse_messages
-from marquee.streaming.store import AppendTable, UpsertTable
+from marquee.streaming.store import AppendTable, UpsertTable, query_id
 
 RATINGS = T.StructType([
     T.StructField("userId", T.IntegerType()),
@@ -92,27 +92,20 @@ class IngestTargets:
         for t in (self.ratings, self.movies, self.users, self.quarantine):
             t.create()
 
-    def write_batch(self, messages: DataFrame, batch_id: int) -> None:
-        """Parse one micro-batch once and feed every target from it."""
+    def write_batch(self, messages: DataFrame, batch_id: int, query: str = "") -> None:
+        """Parse one micro-batch of ``query`` once and feed every target from it."""
         parsed = parse_messages(messages).persist()
-        valid = parsed.where("valid")
-        self.ratings.append(
-            valid.select(
-                "userId", "movieId", "rating", F.col("event_time").alias("timestamp"), "age",
-                "gender", "release_date", "movie_title", "genre",
-            ),
-            batch_id,
-        )
-        movie_cols = [f.name for f in MOVIE_FIELDS]
-        self.movies.upsert(
-            latest_per_key(valid, "movieId", movie_cols, by_event_time=self.movies_by_event_time), batch_id
-        )
-        self.users.upsert(latest_per_key(valid, "userId", [f.name for f in USER_FIELDS]), batch_id)
-        self.quarantine.append(
-            parsed.where(~F.col("valid")).select("partition", "offset", "arrival", "raw", "missing"),
-            batch_id,
-        )
-        parsed.unpersist()
+        valid, bad = parsed.where("valid"), parsed.where(~F.col("valid"))
+        ratings = valid.withColumn("timestamp", F.col("event_time")).select(*RATINGS.fieldNames())
+        movies = latest_per_key(valid, "movieId", [f.name for f in MOVIE_FIELDS], by_event_time=self.movies_by_event_time)
+        users = latest_per_key(valid, "userId", [f.name for f in USER_FIELDS])
+        try:
+            self.ratings.append(ratings, batch_id, query)
+            self.movies.upsert(movies, batch_id, query)
+            self.users.upsert(users, batch_id, query)
+            self.quarantine.append(bad.select(*QUARANTINE.fieldNames()), batch_id, query)
+        finally:
+            parsed.unpersist()
 
 
 def run_ingest(
@@ -124,7 +117,11 @@ def run_ingest(
 ):
     """Start the ingest query; with ``available_now`` run until the source is drained."""
     targets.create()
-    writer = stream.writeStream.foreachBatch(targets.write_batch).option("checkpointLocation", checkpoint)
+
+    def each_batch(messages: DataFrame, batch_id: int) -> None:
+        targets.write_batch(messages, batch_id, query_id(messages.sparkSession, checkpoint))
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from marquee.functions.columns import message_fields
 from marquee import schemas
 from marquee.functions.columns import (
     dmy_text,
@@ -129,3 +130,12 @@ def test_message_typing(spark):
     assert q[1].missing == 1 and q[3].missing == 1
     assert q[5].raw == "nope" and q[5].missing == 28
     assert q[9].raw is None and q[9].missing == 28
+
+
+def test_only_one_json_object_is_a_message(spark):
+    """Made-up texts around one valid object."""
+    good = '{"userId": 1, "timestamp": 5}'
+    texts = [good, good + " xyz", good + good, f"{good},{good}", "{'userId': 1}", "[1]", "", None, '{"userId": 1, "timestamp": 1700000000000000}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (r.u, r.s) for r in df.select("i", message_fields("t").alias("m")).selectExpr("i", "m.userId u", "m.timestamp s").collect()}
+    assert got == {0: (1, 5)} | {i: (None, None) for i in range(1, 8)} | {8: (1, None)}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
+
 from marquee.plans.sql import oracle_statements
 from marquee.sources.messages import stream_messages
 from marquee.streaming.counts import counts_table, run_running_counts
@@ -99,3 +101,40 @@ def test_running_counts_batches_and_restart(spark):
     before = _rows(tbl.read())
     run_running_counts(stream_messages(spark, topic, max_files_per_trigger=1), tbl, f"{work}/checkpoint")
     assert _rows(tbl.read()) == before
+
+
+def test_directory_topic_by_uri(spark):
+    topic = _split_topic(spark, data_dir("sf0.001"), 3)
+    named = topic.rstrip("/") + ".parquet"  # a folder that is named like a file
+    spark.read.parquet(topic).write.parquet(named)
+    counts = []
+    for path in (named, f"file://{named}"):
+        work = tempfile.mkdtemp(prefix="uri-")
+        targets = IngestTargets.at(spark, f"{work}/tables", buckets=2)
+        run_ingest(stream_messages(spark, path), targets, f"{work}/checkpoint")
+        counts.append(targets.ratings.read().count())
+    assert counts[0] == counts[1] > 0
+
+
+def test_new_checkpoint_adds_its_own_messages(spark):
+    messages = table(spark, data_dir("sf0.001"), "rating_messages")
+    work = tempfile.mkdtemp(prefix="two-topics-")
+    targets = IngestTargets.at(spark, f"{work}/tables", buckets=2)
+    for half in (0, 1):
+        messages.where(f"offset % 2 = {half}").write.parquet(f"{work}/topic{half}")
+        for _ in range(2):  # the second run finds nothing new
+            run_ingest(stream_messages(spark, f"{work}/topic{half}"), targets, f"{work}/checkpoint{half}")
+    whole = IngestTargets.at(spark, f"{work}/whole", buckets=2)
+    whole.create()
+    whole.write_batch(messages, 0)
+    assert _rows(targets.ratings.read()) == _rows(whole.ratings.read())
+    assert _rows(targets.movies.read()) == _rows(whole.movies.read())
+
+
+def test_running_counts_refuse_another_checkpoint(spark):
+    topic = _split_topic(spark, data_dir("sf0.001"), 1)
+    work = tempfile.mkdtemp(prefix="counts-twice-")
+    totals = counts_table(spark, f"{work}/counts", buckets=2)
+    run_running_counts(stream_messages(spark, topic), totals, f"{work}/first")
+    with pytest.raises(Exception, match="another checkpoint"):
+        run_running_counts(stream_messages(spark, topic), totals, f"{work}/second")
