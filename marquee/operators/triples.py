@@ -31,7 +31,8 @@ def training_triples(ratings: DataFrame, viewers: DataFrame, films: DataFrame) -
         .agg(F.max(key).alias("_k"), F.max("rating").alias("_r"))
         .select("userId", "movieId", latest.alias("rating"))
     )
-    return current.join(viewers.select("userId"), "userId", "left_semi").join(films.select("movieId"), "movieId", "left_semi")
+    known = current.join(viewers.select("userId"), "userId", "left_semi").join(films.select("movieId"), "movieId", "left_semi")
+    return known.select("userId", "movieId", "rating")
 
 
 def hash_bucket(seed: int, *cols: str) -> F.Column:
