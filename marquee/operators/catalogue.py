@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee import schemas
 from marquee.functions.columns import film_genres, is_blank, parse_dmy_date
 
 
@@ -41,3 +42,15 @@ def unrated_films(films: DataFrame, ratings: DataFrame) -> DataFrame:
     return films.join(ratings.select("movieId").distinct(), "movieId", "left_anti").select(
         "movieId", "movie_title"
     )
+
+
+def genre_round_trip(films: DataFrame) -> DataFrame:
+    """Per movie: its genre list, the 19 flags rebuilt from it, and the genres whose flag differs.
+
+    A null flag differs, and so does any value other than 0 and 1.
+    """
+    listed = films.withColumn("genre", film_genres())
+    rebuilt = {f: F.array_contains("genre", schemas.FLAG_GENRE[f]).cast("int") for f in schemas.FILM_FLAGS}
+    differs = [F.when(~F.col(f).eqNullSafe(flag), F.lit(schemas.FLAG_GENRE[f])) for f, flag in rebuilt.items()]
+    out = listed.select("movieId", "genre", F.array(*rebuilt.values()).alias("flags"), F.array_compact(F.array(*differs)).alias("differs"))
+    return out.withColumn("agree", F.size("differs") == 0)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.operators import approx, catalogue, paging, quality, stats, titles
-from marquee.operators.records import null_profile, to_messages
+from marquee.operators.records import history_documents, null_profile, to_messages
 from marquee.operators.triples import split_parts
 from marquee.plans.common import records, table, triples, write_json, write_parquet
 from marquee.workspace import run_dir
@@ -203,6 +203,16 @@ def ratings_of_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.records_of(records(spark, data_dir), ids, "userId")
 
 
+def user_rating_history_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating record of each requested user as a JSON document with UTC times."""
+    return history_documents(ratings_of_user(spark, data_dir))
+
+
+def genre_flags_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each movie's genre list and its flags say the same."""
+    return catalogue.genre_round_trip(table(spark, data_dir, "films"))
+
+
 def ratings_of_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = paging.requested_ids(table(spark, data_dir, "lookup_requests"), "movie")
     return paging.records_of(records(spark, data_dir), ids, "movieId")
