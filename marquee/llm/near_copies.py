@@ -34,6 +34,9 @@ from marquee.workspace import run_dir
 #: Trees of the forest and slots of a label, each slot one byte.
 TREES, SLOTS = 20, 8
 
+#: Standard error of ``likeness`` for texts about as similar as links must be.
+ERROR = 0.03
+
 #: Shingles signed in one go.
 BLOCK = 500_000
 
@@ -175,28 +178,42 @@ class Join:
         renamed = self.nodes.join(least.toDF("class", "to"), "class", "left")
         self.nodes = self.stored(renamed.select("node", "trees", F.coalesce("to", "class").alias("class")))
 
+    def link_with(self, rows: DataFrame, chosen: DataFrame) -> None:
+        """Compare each text with the ``first`` one chosen for its prefix, unless they are of one class."""
+        trees = self.nodes.select("node", "trees")
+        stars = rows.join(chosen, ["tree", "prefix"]).where(F.col("class") != F.col("first.class"))
+        stars = stars.select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
+        stars = stars.join(trees.toDF("a", "s"), "a").join(trees.toDF("b", "t"), "b").where(likeness(F.col("s"), F.col("t")) >= self.least - 3 * ERROR)
+        self.merge(self.verify(stars.select("a", "b")))
+
     def match(self, depth: int) -> None:
         """Find the links under common prefixes of ``depth`` slots."""
-        error = 0.03  # standard error of likeness() near the threshold
-        trees = self.nodes.select("node", "trees")
         rows = self.under_prefixes(depth)
         central = rows.groupBy("node").agg(F.count("*").alias("n"))
-        first = rows.join(central, "node").groupBy("tree", "prefix").agg(F.max(F.struct("n", "node", "class")).alias("first"))
-        stars = rows.join(first, ["tree", "prefix"]).where(F.col("class") != F.col("first.class"))
-        stars = stars.select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
-        stars = stars.join(trees.toDF("a", "s"), "a").join(trees.toDF("b", "t"), "b").where(likeness(F.col("s"), F.col("t")) >= self.least - 3 * error)
-        self.merge(self.verify(stars.select("a", "b")))
+        self.link_with(rows, rows.join(central, "node").groupBy("tree", "prefix").agg(F.max(F.struct("n", "node", "class")).alias("first")))
 
-        rows = self.under_prefixes(depth).join(trees, "node")
+        # Many near copies are alike without being like the central one. Each tree names other
+        # texts to compare with, so that such copies find their class among a few dozen.
+        rows = self.under_prefixes(depth)
+        named = [F.max(F.struct(F.xxhash64("node", "tree", F.lit(i)), "node", "class")) for i in range(3)]
+        self.link_with(rows, rows.groupBy("tree", "prefix").agg(F.array(*named).alias("named")).select("tree", "prefix", F.explode("named").alias("first")))
+
+        rows = self.under_prefixes(depth)
+        place = ["tree", "prefix", "class"]
+        rows = rows.join(rows.groupBy(place).agg(F.count("*").alias("size")), place).join(self.nodes.select("node", "trees"), "node")
         # The class of most texts under a prefix is not compared within itself.
-        largest = rows.groupBy("tree", "prefix", "class").count().groupBy("tree", "prefix").agg(F.max(F.struct("count", "class")).alias("largest"))
+        largest = rows.groupBy("tree", "prefix").agg(F.max(F.struct("size", "class")).alias("largest"))
         apart = rows.join(largest, ["tree", "prefix"]).where(F.col("class") != F.col("largest.class")).drop("largest")
         x, y = apart.alias("x"), rows.alias("y")
-        # Lone pairs were all verified above. In a crowd one link of many is enough to join a
-        # class, so only pairs that are likely links need verifying.
-        near = likeness(F.col("x.trees"), F.col("y.trees")) >= self.least - error
+        # Between small classes every possible link is verified. In a crowd one link of many is
+        # enough to join a class, so only pairs that are likely links need verifying.
+        slack = F.when(F.col("x.size") * F.col("y.size") <= 50, 3 * ERROR).otherwise(ERROR)
+        near = likeness(F.col("x.trees"), F.col("y.trees")) >= self.least - slack
         same = (F.col("x.tree") == F.col("y.tree")) & (F.col("x.prefix") == F.col("y.prefix")) & (F.col("x.class") != F.col("y.class"))
-        pairs = x.join(y, same & near).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        # Texts that share prefixes in several trees meet in the first of these only.
+        shared = F.zip_with("x.trees", "y.trees", lambda s, t: F.shiftrightunsigned(s.bitwiseXOR(t), 8 * (SLOTS - depth)) == 0)
+        meet = F.array_position(shared, True) == F.col("x.tree") + 1
+        pairs = x.join(y, same & near & meet).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         self.merge(self.verify(pairs))
 
     def missed(self, depth: int) -> float:
