@@ -74,6 +74,12 @@ GENRE_NAMES = T.StructType([
     T.StructField("id", T.IntegerType()),
 ])
 
+RAW_EXPORTS = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file", T.StringType()),
+    T.StructField("line", T.BinaryType()),
+])
+
 OCCUPATION_NAMES = T.StructType([T.StructField("name", T.StringType())])
 
 TABLES = {
@@ -83,6 +89,7 @@ TABLES = {
     "rating_messages": RATING_MESSAGES,
     "title_requests": TITLE_REQUESTS,
     "lookup_requests": LOOKUP_REQUESTS,
+    "raw_exports": RAW_EXPORTS,
     "genre_names": GENRE_NAMES,
     "occupation_names": OCCUPATION_NAMES,
 }
@@ -127,9 +134,3 @@ MESSAGE = T.StructType(
     ]
 )
 MESSAGE_FIELDS = [f.name for f in MESSAGE.fields]
-
-# Columns of the three tables fed from the message topic.
-RATINGS_TABLE = ["userId", "movieId", "rating", "timestamp", "age", "gender",
-                 "release_date", "movie_title", "genre"]
-MOVIES_TABLE = ["movieId", "movie_title", "release_date", "genre", "IMDb_URL"]
-USERS_TABLE = ["userId", "gender", "age"]
