@@ -23,8 +23,8 @@ from marquee.workspace import run_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents whose toxicity score is ``DECISION`` or more."""
     labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    ratios = toxicity.train(docs, labels)
-    return docs.where(toxicity.toxic_score(ratios, F.col("text")) < DECISION)
+    model = toxicity.train(docs, labels)
+    return docs.where(toxicity.toxic_score(model, F.col("text")) < DECISION)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -95,8 +95,8 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document from two language models; a quarter of the ids is held out of training."""
     docs, held_out = table(spark, folder, "documents"), fold("doc_id", 4) == 2
     labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    ratios = toxicity.train(docs.where(~held_out), labels.where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxic_score(ratios, F.col("text")).alias("score"))
+    model = toxicity.train(docs.where(~held_out), labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxic_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= DECISION).cast("int"))
 
 

@@ -7,7 +7,12 @@ text, so a rare word says little and a word typical of one class says much.
 
 A text's score comes from the difference of both log-likelihoods per word, taken over
 stretches of a few words; the most toxic stretch counts, so an insult in a long text
-weighs as much as in a short one.
+weighs as much as in a short one. How much evidence makes a text toxic depends on how
+much the models know, so it is learned too: from a quarter of the labelled documents,
+scored by models that were trained without them.
+
+Contexts are one word long in the backoff only. Models of word pairs told both classes
+apart less well, as toxic passages are short and their pairs rarely come again.
 
 Counting is one aggregation over all words of all labelled documents. The models keep
 the ``vocabulary`` most frequent words, which bounds what is sent to the tasks; other
@@ -22,6 +27,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,13 +47,21 @@ def contexts(bits: Column) -> Column:
     return -64 * F.log(F.greatest(64 - F.bit_count(bits), F.lit(0.5)) / 64)
 
 
+class Model(NamedTuple):
+    """Log ratios of frequent words, and the evidence from which on a text counts as toxic."""
+
+    ratios: dict[str, float]
+    cut: float
+
+
 def word_counts(examples: DataFrame) -> DataFrame:
-    """(word, toxic, ordinary, shared) over rows with ``text`` and ``label``.
+    """(word, all, rest) over rows with ``text``, ``label`` and ``aside``; ``rest`` leaves out rows set aside.
 
-    A document counts a word once. Copies of one passage repeat a word without saying
-    more about it, so a word seen in few contexts counts no more often than these.
-    Contexts are 64 bits, one set by the word before, which tasks can combine; their
-    number is estimated from the bits that stay clear. ``shared`` is it for all text.
+    Both are (toxic, ordinary, shared). A document counts a word once. Copies of one
+    passage repeat a word without saying more about it, so a word seen in few contexts
+    counts no more often than these. Contexts are 64 bits, one set by the word before,
+    which tasks can combine; their number is estimated from the bits that stay clear.
+    ``shared`` is it for text of both classes.
     """
 
     @F.arrow_udf("array<struct<word:string,bit:int>>")
@@ -59,66 +73,87 @@ def word_counts(examples: DataFrame) -> DataFrame:
             rows.append([{"word": w, "bit": zlib.crc32(v.encode("utf-8", "replace")) & 63} for w, v in before.items()])
         return pa.array(rows, pa.list_(pa.struct([("word", pa.string()), ("bit", pa.int32())])))
 
-    rows = examples.select("label", F.inline(first_places("text")))
-    bit, toxic, ordinary = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit")), F.col("label") == 1, F.col("label") == 0
-    counts = rows.groupBy("word").agg(
-        F.count(F.when(toxic, 1)).alias("toxic"),
-        F.count(F.when(ordinary, 1)).alias("ordinary"),
-        F.coalesce(F.bit_or(F.when(toxic, bit)), F.lit(0)).alias("toxic_bits"),
-        F.coalesce(F.bit_or(F.when(ordinary, bit)), F.lit(0)).alias("ordinary_bits"),
-    )
+    rows = examples.select("label", "aside", F.inline(first_places("text")))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+    sums = []
+    for part, included in (("all", F.lit(True)), ("rest", ~F.col("aside"))):
+        for name, label in (("toxic", 1), ("ordinary", 0)):
+            own = included & (F.col("label") == label)
+            sums += [F.count(F.when(own, 1)).alias(f"{part}_{name}"), F.coalesce(F.bit_or(F.when(own, bit)), F.lit(0)).alias(f"{part}_{name}_bits")]
 
     def seen(name: str) -> Column:
         bits = F.col(f"{name}_bits")
         few = F.bit_count(bits) <= 40  # beyond, the estimate is too coarse to matter
-        return F.when(few, F.least(F.col(name).cast("double"), contexts(bits))).otherwise(F.col(name)).alias(name)
+        return F.when(few, F.least(F.col(name).cast("double"), contexts(bits))).otherwise(F.col(name).cast("double"))
 
-    return counts.select("word", seen("toxic"), seen("ordinary"), contexts(F.col("toxic_bits").bitwiseOR(F.col("ordinary_bits"))).alias("shared"))
+    def counted(part: str) -> Column:
+        shared = contexts(F.col(f"{part}_toxic_bits").bitwiseOR(F.col(f"{part}_ordinary_bits")))
+        return F.struct(seen(f"{part}_toxic").alias("toxic"), seen(f"{part}_ordinary").alias("ordinary"), shared.alias("shared")).alias(part)
 
+    return rows.groupBy("word").agg(*sums).select("word", counted("all"), counted("rest"))
 
-def fit(examples: DataFrame, vocabulary: int = 200_000) -> dict[str, float]:
-    """For each frequent word, how much more likely it is in toxic text: a log ratio."""
-    counts = word_counts(examples).persist()
-    try:
-        discounts = [F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_freed") for c in ("toxic", "ordinary")]
-        total = counts.agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "shared")), *discounts).first()
-        if not total.toxic or not total.ordinary:
-            raise ValueError("labels of both classes are needed")
 
-        def likelihood(count: str) -> Column:
-            own = F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / total[count]
-            return own + total[f"{count}_freed"] / total[count] * F.col("shared") / total.shared
+def log_ratios(counts: DataFrame, vocabulary: int) -> dict[str, float]:
+    """For each frequent word of (word, toxic, ordinary, shared), how much likelier it is in toxic text; none without both classes."""
+    discounts = [F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_freed") for c in ("toxic", "ordinary")]
+    total = counts.agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "shared")), *discounts).first()
+    if not total.toxic or not total.ordinary:
+        return {}
 
-        ratio = F.log(likelihood("toxic")) - F.log(likelihood("ordinary"))
-        frequent = counts.where((F.col("toxic") > DISCOUNT) | (F.col("ordinary") > DISCOUNT))
-        top = frequent.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "word").limit(vocabulary)
-        return {r.word: r.ratio for r in top.select("word", ratio.alias("ratio")).collect()}
-    finally:
-        counts.unpersist()
+    def likelihood(count: str) -> Column:
+        own = F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / total[count]
+        return own + total[f"{count}_freed"] / total[count] * F.col("shared") / total.shared
 
+    ratio = F.log(likelihood("toxic")) - F.log(likelihood("ordinary"))
+    frequent = counts.where((F.col("toxic") > DISCOUNT) | (F.col("ordinary") > DISCOUNT))
+    top = frequent.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "word").limit(vocabulary)
+    return {r.word: r.ratio for r in top.select("word", ratio.alias("ratio")).collect()}
 
-def toxic_score(ratios: dict[str, float], text: Column, stretch: int = 12, least_words: int = 6, middle: float = 0.4, slope: float = 12.0) -> Column:
-    """Score from 0 to 1 of the most toxic ``stretch`` words; ``middle`` is the mean log ratio that scores 0.5."""
 
-    def score(text: str | None) -> float:
+def evidence(ratios: dict[str, float], text: Column, stretch: int = 12, least_words: int = 6) -> Column:
+    """Mean log ratio of the most toxic ``stretch`` words of a text; null without words."""
+
+    def strongest(text: str | None) -> float | None:
         words = WORD.findall((text or "").lower())
         # A word that only repeats the one before it says nothing new.
         values = np.array([0.0 if w == v else ratios.get(w, 0.0) for v, w in zip(["", *words], words)])
         if not len(values):
-            return 0.0
+            return None
         sums = np.concatenate([[0.0], np.cumsum(values)])
         size = min(stretch, len(values))
-        mean = (sums[size:] - sums[:-size]).max() / max(size, least_words)
-        return float(1 / (1 + np.exp(-slope * np.clip(mean - middle, -5, 5))))
+        return float((sums[size:] - sums[:-size]).max() / max(size, least_words))
 
     @F.arrow_udf(T.DoubleType())
-    def scores(texts: pa.Array) -> pa.Array:
-        return pa.array([score(t.as_py()) for t in texts], pa.float64())
+    def means(texts: pa.Array) -> pa.Array:
+        return pa.array([strongest(t.as_py()) for t in texts], pa.float64())
+
+    return means(text)
 
-    return scores(text)
 
+def best_cut(ratios: dict[str, float], examples: DataFrame, default: float = 0.33) -> float:
+    """Evidence that parts the classes of ``examples`` with the least mean error; ``default`` if one class is missing.
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict[str, float]:
+    Spark counts the examples by evidence in hundredths, so few rows come back at any size.
+    """
+    step = F.round(100 * F.coalesce(evidence(ratios, F.col("text")), F.lit(-10.0))).cast("int")
+    counts = examples.groupBy(step.alias("step")).agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary"))
+    steps, toxic, ordinary = np.array(counts.collect(), dtype=np.int64).reshape(-1, 3).T
+    if not toxic.sum() or not ordinary.sum():
+        return default
+    cuts = np.arange(steps.min(), steps.max() + 2)
+    missed = np.array([toxic[steps < c].sum() for c in cuts]) / toxic.sum()
+    accused = np.array([ordinary[steps >= c].sum() for c in cuts]) / ordinary.sum()
+    best = np.flatnonzero(missed + accused == (missed + accused).min())
+    return float(cuts[best[len(best) // 2]] - 0.5) / 100
+
+
+def toxic_score(model: Model, text: Column, slope: float = 12.0, at_cut: float = 0.3) -> Column:
+    """Score from 0 to 1; evidence just at the model's cut scores ``at_cut``, a text without words 0."""
+    odds = F.exp(slope * (evidence(model.ratios, text) - model.cut)) * (at_cut / (1 - at_cut))
+    return F.coalesce(1 - 1 / (1 + odds), F.lit(0.0))
+
+
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: int = 200_000) -> Model:
     """Models from ``docs`` and the ``label`` of their ids.
 
     The join is a sort-merge join at any size: only as much text moves as is labelled
@@ -126,4 +161,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     known = labels.where("label in (0, 1)").select("doc_id", "label").hint("merge")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
-    return fit(texts.join(known, "doc_id"))
+    aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    counts = word_counts(texts.join(known, "doc_id").withColumn("aside", aside)).persist()
+    try:
+        ratios = log_ratios(counts.select("word", "all.*"), vocabulary)
+        if not ratios:
+            raise ValueError("labels of both classes are needed")
+        rest = log_ratios(counts.select("word", "rest.*"), vocabulary)
+    finally:
+        counts.unpersist()
+    return Model(ratios, best_cut(rest, texts.where(aside).join(known.where(aside), "doc_id")))
