@@ -91,13 +91,6 @@ def quarantine(messages: DataFrame) -> DataFrame:
     )
 
 
-def ratings_rows(parsed: DataFrame) -> DataFrame:
-    """Valid parsed messages as rows of the ratings table (event time as ``timestamp``)."""
-    return parsed.select(
-        "userId", "movieId", "rating", F.col("event_time").alias("timestamp"), "age", "gender",
-        "release_date", "movie_title", "genre",
-    )
-
 
 def latest_per_key(
     parsed: DataFrame, key: str, fields: list[str], by_event_time: bool = True
@@ -209,13 +202,3 @@ def live_pairs(messages: DataFrame) -> DataFrame:
 def messages_per_user(messages: DataFrame) -> DataFrame:
     """Valid messages per userId, re-sends counted."""
     return valid_messages(messages).groupBy("userId").agg(F.count("*").alias("messages"))
-
-
-def running_movie_counts(parsed_valid: DataFrame) -> DataFrame:
-    """Per movie: ratings, rating_sum, mean_rating over valid messages."""
-    return parsed_valid.groupBy("movieId").agg(
-        F.count("*").alias("ratings"), F.sum("rating").alias("rating_sum")
-    ).select(
-        "movieId", "ratings", F.col("rating_sum").cast("long"),
-        (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"),
-    )

@@ -12,16 +12,20 @@ from dataclasses import dataclass
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import dmy_text, film_genres, parse_dmy_date
 from marquee.operators.triples import add_folds
+from marquee.workspace import shared_root
+
+#: Session setting: user and item blocks of a fit, which is how many tasks it has.
+BLOCKS = "spark.marquee.als.blocks"
 
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """Explicit-feedback ALS settings; ``blocks`` None lets Spark use its default."""
+    """Explicit-feedback ALS settings; ``blocks`` None takes the session setting ``BLOCKS``, or else 10."""
 
     rank: int = 10
     max_iter: int = 10
@@ -41,9 +45,8 @@ class AlsSettings:
             implicitPrefs=False,
             coldStartStrategy="drop",
         )
-        if self.blocks:
-            als = als.setNumUserBlocks(self.blocks).setNumItemBlocks(self.blocks)
-        return als
+        blocks = self.blocks or int(SparkSession.active().conf.get(BLOCKS, "10"))
+        return als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
 
 
 def als_input(triples: DataFrame) -> DataFrame:
@@ -185,7 +188,8 @@ def recommend_unseen(
         return recs.join(seen_known, ["userId", "movieId"], "left_anti")
 
     k1 = min(n_items, k + first_pass)
-    pass1 = unseen_of(recommend_all(model, k1))
+    shared_root(seen.sparkSession)  # names the checkpoint folder
+    pass1 = unseen_of(recommend_all(model, k1)).checkpoint()  # scored once, read twice
     got = pass1.groupBy("userId").agg(F.count("*").alias("got"))
     # Needed per user: min(k, unseen known movies). Done when enough were found or
     # when the first list already covered every known movie.

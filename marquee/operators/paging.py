@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.workspace import shared_root
 
 PAGE_SIZE = 10
 
@@ -27,6 +28,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], partitions: int | None =
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_root(spark)  # names the checkpoint folder
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     local = (
         ordered.withColumn("_pid", F.spark_partition_id())

@@ -70,11 +70,8 @@ def incomplete_demographics(viewers: DataFrame) -> DataFrame:
 
 
 def unknown_occupations(viewers: DataFrame, occupation_names: DataFrame) -> DataFrame:
-    """Users whose occupation matches no dictionary name exactly (case and blanks count).
-
-    The dictionary is a fixed, tiny table, so broadcasting it is bounded.
-    """
-    names = F.broadcast(occupation_names.select(F.col("name").alias("occupation")))
+    """Users whose occupation matches no dictionary name exactly (case and blanks count)."""
+    names = occupation_names.select(F.col("name").alias("occupation"))
     return (
         viewers.where(F.col("occupation").isNotNull())
         .join(names, "occupation", "left_anti")

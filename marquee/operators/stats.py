@@ -119,9 +119,7 @@ def movie_genres(films: DataFrame, genre_names: DataFrame | None = None) -> Data
             *[x for j, f in enumerate(schemas.FILM_FLAGS) for x in (F.lit(j), F.lit(schemas.FLAG_GENRE[f]))]
         )
         return stacked.select("movieId", names[F.col("g.id")].alias("genre"))
-    dictionary = F.broadcast(
-        genre_names.where(F.col("id").isNotNull()).select(F.col("id"), F.col("name").alias("genre"))
-    )
+    dictionary = genre_names.where(F.col("id").isNotNull()).select(F.col("id"), F.col("name").alias("genre"))
     return stacked.select("movieId", F.col("g.id").alias("id")).join(dictionary, "id").select(
         "movieId", "genre"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.operators import approx, catalogue, paging, quality, stats, titles
-from marquee.operators.records import history_documents, null_profile, to_messages
+from marquee.operators.records import history_documents, null_profile, observed_nulls, to_messages
 from marquee.operators.triples import split_parts
 from marquee.plans.common import records, table, triples, write_json, write_parquet
 from marquee.workspace import run_dir
@@ -16,17 +16,18 @@ from marquee.workspace import run_dir
 # --- records ---------------------------------------------------------------
 
 
-def etl_denormalised_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_denormalised_ratings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Join ratings, users and movies into 28-field records and write them as JSON.
 
-    The null profile the ETL reports is computed from the columnar inputs (the
-    same join, broadcast-sized sides), which is cheaper than parsing the JSON
-    output again; it is written next to the records.
+    The records go to ``records`` below ``folder`` (by default a new one). Nulls per
+    column are counted while they are written, and stored beside them as ``null_counts``.
     """
-    recs = records(spark, data_dir)
-    out = write_json(recs, spark, "etl_denormalised_ratings", schemas.RECORD)
-    null_profile(recs).coalesce(1).write.json(run_dir(spark, "etl_null_profile_report"))
-    return out
+    folder = folder or run_dir(spark, "etl_denormalised_ratings")
+    recs, nulls = observed_nulls(records(spark, data_dir))
+    recs.write.option("ignoreNullFields", "false").json(f"{folder}/records")
+    counts = spark.createDataFrame(list(nulls.get.items()), "column string, nulls long")
+    counts.coalesce(1).write.json(f"{folder}/null_counts")
+    return spark.read.schema(schemas.RECORD).json(f"{folder}/records")
 
 
 def etl_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,18 +84,20 @@ def unrated_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.unrated_films(table(spark, data_dir, "films"), table(spark, data_dir, "film_ratings"))
 
 
-def validate_ratings_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every rating row; write passing rows and the quarantine in one pass.
+def validate_ratings_file(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Check every rating row; passing rows go to the table ``clean_ratings``, failing ones are returned.
 
-    The checked rows are written partitioned by ``reason`` (passing rows land in
-    the null partition), so both outputs come from one scan and one write;
-    the quarantine read prunes to the failing partitions.
+    The rows are checked once and stored by ``reason``, so each of both reads only its own
+    part. ``clean_ratings`` lies below ``folder`` (by default a new one).
     """
+    folder = folder or run_dir(spark, "validated_ratings")
     checked = quality.check_ratings(
         table(spark, data_dir, "film_ratings"), table(spark, data_dir, "viewers"), table(spark, data_dir, "films")
     )
     out = write_parquet(checked, spark, "checked_ratings", partitionBy=["reason"])
-    return out.where(F.col("reason").isNotNull()).select("userId", "movieId", "rating", "timestamp", "reason")
+    columns = ["userId", "movieId", "rating", "timestamp"]
+    out.where(F.col("reason").isNull()).select(*columns).write.parquet(f"{folder}/clean_ratings")
+    return out.where(F.col("reason").isNotNull()).select(*columns, "reason")
 
 
 def duplicate_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

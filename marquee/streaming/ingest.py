@@ -70,16 +70,17 @@ def users_schema() -> T.StructType:
 
 @dataclass
 class IngestTargets:
-    """The four tables of the ingest job below one folder."""
+    """The tables that the ingest job feeds; those left out are None."""
 
-    ratings: AppendTable
-    movies: UpsertTable
-    users: UpsertTable
-    quarantine: AppendTable
+    ratings: AppendTable | None = None
+    movies: UpsertTable | None = None
+    users: UpsertTable | None = None
+    quarantine: AppendTable | None = None
     movies_by_event_time: bool = True
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, movies_by_event_time: bool = True, buckets: int = 64):
+        """All four tables below one folder."""
         return cls(
             ratings=AppendTable(spark, f"{folder}/ratings", RATINGS),
             movies=UpsertTable(spark, f"{folder}/movies", movies_schema(movies_by_event_time), "movieId", buckets),
@@ -90,7 +91,8 @@ class IngestTargets:
 
     def create(self) -> None:
         for t in (self.ratings, self.movies, self.users, self.quarantine):
-            t.create()
+            if t:
+                t.create()
 
     def write_batch(self, messages: DataFrame, batch_id: int, query: str = "") -> None:
         """Parse one micro-batch of ``query`` once and feed every target from it."""
@@ -100,10 +102,14 @@ class IngestTargets:
         movies = latest_per_key(valid, "movieId", [f.name for f in MOVIE_FIELDS], by_event_time=self.movies_by_event_time)
         users = latest_per_key(valid, "userId", [f.name for f in USER_FIELDS])
         try:
-            self.ratings.append(ratings, batch_id, query)
-            self.movies.upsert(movies, batch_id, query)
-            self.users.upsert(users, batch_id, query)
-            self.quarantine.append(bad.select(*QUARANTINE.fieldNames()), batch_id, query)
+            if self.ratings:
+                self.ratings.append(ratings, batch_id, query)
+            if self.movies:
+                self.movies.upsert(movies, batch_id, query)
+            if self.users:
+                self.users.upsert(users, batch_id, query)
+            if self.quarantine:
+                self.quarantine.append(bad.select(*QUARANTINE.fieldNames()), batch_id, query)
         finally:
             parsed.unpersist()
 

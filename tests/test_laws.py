@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from marquee.operators.records import denormalise, to_messages
 from marquee.operators.triples import split_parts
 from marquee.plans import batch, streams
 from marquee.plans.common import records, table, triples
+from marquee.streaming.replay import paced_replay, staged_messages
 from tests.conftest import data_dir
 
 
@@ -42,14 +45,51 @@ def test_paced_replay_sends_each_record_once(spark):
     assert _multiset(back, schemas.RECORD_FIELDS) == _multiset(records(spark, folder), schemas.RECORD_FIELDS)
 
 
+def test_stopped_replay_goes_on_after_the_last_message(spark):
+    folder = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="stopped-")
+    staged = staged_messages(spark, lambda: to_messages(records(spark, folder)), f"{work}/staged", 500)
+    query = paced_replay(spark, staged, f"{work}/checkpoint", f"{work}/topic", every="1 hour", wait=False)
+    for _ in range(600):
+        if query.recentProgress:
+            break
+        time.sleep(0.1)
+    query.stop()
+    sent = spark.read.parquet(f"{work}/topic").count()
+    assert 0 < sent <= 500 < records(spark, folder).count()
+    for _ in range(2):  # once all is sent, another run sends nothing
+        out = streams.paced_message_replay(spark, folder, files_per_trigger=50, every="0 seconds", folder=work)
+        back = out.select(F.from_json("value", schemas.RECORD).alias("r")).select("r.*")
+        assert _multiset(back, schemas.RECORD_FIELDS) == _multiset(records(spark, folder), schemas.RECORD_FIELDS)
+
+
+def test_etl_and_validation_leave_named_results(spark):
+    folder, work = data_dir("odd"), tempfile.mkdtemp(prefix="named-")
+    batch.etl_denormalised_ratings(spark, folder, f"{work}/etl")
+    assert _multiset(spark.read.json(f"{work}/etl/null_counts"), ["column", "nulls"]) == _multiset(batch.etl_null_profile(spark, folder), ["column", "nulls"])
+    failing = batch.validate_ratings_file(spark, folder, f"{work}/checked")
+    columns = ["userId", "movieId", "rating", "timestamp"]
+    clean = spark.read.parquet(f"{work}/checked/clean_ratings")
+    assert clean.columns == columns
+    assert _multiset(clean, columns) + _multiset(failing, columns) == _multiset(table(spark, folder, "film_ratings"), columns)
+
+
 def test_shuffle_ranks(spark):
     folder = data_dir("odd")
     out = batch.shuffle_records(spark, folder)
     ranks = [r.shuffle_rank for r in out.select("shuffle_rank").collect()]
     assert sorted(ranks) == list(range(1, len(ranks) + 1))
     assert _multiset(out, schemas.RECORD_FIELDS) == _multiset(records(spark, folder), schemas.RECORD_FIELDS)
-    # Same seed, different partitioning and row order: same rank for each record.
-    again = batch.shuffle_records(spark, folder)
+    # Same seed, other row order, files and number of partitions: same rank for each record.
+    dealt = tempfile.mkdtemp(prefix="dealt-anew-")
+    for name in ("film_ratings", "viewers", "films"):
+        table(spark, folder, name).orderBy(F.rand(7)).repartition(5).write.parquet(f"{dealt}/{name}.parquet")
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = batch.shuffle_records(spark, dealt)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
     assert _multiset(again, schemas.RECORD_FIELDS + ["shuffle_rank"]) == _multiset(
         out, schemas.RECORD_FIELDS + ["shuffle_rank"]
     )
