@@ -11,7 +11,8 @@ No group is expanded into all its pairs. Under each prefix, texts are first comp
 with the one that shares most prefixes with others, usually what the rest was copied
 from. What that links is one class from then on. Only texts that still stand apart from
 their neighbours' class are compared with all of them, so that no link between classes
-is missed.
+is missed. Where a class is a crowd, this is done in blocks of bounded size, on the shingle
+sets of the whole class, and each text gives one row per block however many links it has.
 
 Null text counts as empty; empty texts are copies of each other. Texts of fewer than five
 words are one shingle. Repeated rows are copies. An empty table gives no rows.
@@ -37,9 +38,15 @@ TREES, SLOTS = 20, 8
 #: Standard error of ``likeness`` for texts about as similar as links must be.
 ERROR = 0.03
 
-#: Shingles signed in one go.
+#: Shingles signed in one go, or on one side of a block of comparisons.
 BLOCK = 500_000
 
+#: Texts on one side of a block of comparisons.
+BLOCK_TEXTS = 2000
+
+#: Possible links between two classes under a prefix from which on they are compared in blocks.
+CROWD = 50
+
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1, 2**32, TREES * SLOTS, dtype=np.uint32) | np.uint32(1)
 SUMMANDS = _random.integers(0, 2**32, TREES * SLOTS, dtype=np.uint32)
@@ -80,6 +87,35 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return slots.view(">i8").astype(np.int64)
 
 
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many members each set of ``left`` shares with each set of ``right``."""
+    values, places = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    rows, others = (np.repeat(np.arange(len(sets)), [len(s) for s in sets]) for sets in (left, right))
+    columns, other_columns = places[: len(rows)], places[len(rows) :]
+    holders = np.bincount(other_columns, minlength=len(values))
+
+    # Rare members are joined one by one, frequent ones multiplied as matrices.
+    rare = holders[columns] <= 32
+    times = holders[columns[rare]]
+    first = (np.cumsum(holders) - holders)[columns[rare]] - (np.cumsum(times) - times)
+    met = others[np.argsort(other_columns, kind="stable")][np.repeat(first, times) + np.arange(times.sum())]
+    shared = np.bincount(np.repeat(rows[rare], times) * len(right) + met, minlength=len(left) * len(right))
+    shared = shared.reshape(len(left), len(right))
+    frequent = np.flatnonzero(holders > 32)
+    for at in range(0, len(frequent), 2000):
+        part = frequent[at : at + 2000]
+        number = np.full(len(values), -1)
+        number[part] = np.arange(len(part))
+        sides = []
+        for own, cols, n in ((rows, columns, len(left)), (others, other_columns, len(right))):
+            held = number[cols] >= 0
+            side = np.zeros((n, len(part)), np.float32)
+            side[own[held], number[cols[held]]] = 1
+            sides.append(side)
+        shared += (sides[0] @ sides[1].T).astype(np.int64)
+    return shared
+
+
 def sign(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, copy, trees) for (doc_id, text): ``copy`` is equal for equal texts; no trees without words."""
     schema = pa.schema([("doc_id", pa.int64()), ("copy", pa.binary()), ("trees", pa.list_(pa.int64()))])
@@ -140,8 +176,8 @@ class Join:
         shared = rows.groupBy("tree", "prefix").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y")
         return self.stored(rows.join(shared.select("tree", "prefix"), ["tree", "prefix"]))
 
-    def verify(self, pairs: DataFrame) -> DataFrame:
-        """Links among (a, b) pairs: those whose shingle sets are similar enough."""
+    def shingled(self, nodes: DataFrame) -> DataFrame:
+        """(node, shingles) of the texts in ``nodes``, each named once."""
         size = self.size
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,14 +187,56 @@ class Join:
                     own = [np.unique(shingles(t.as_py(), size)).view(np.int64) for t in part.column(1)]
                     yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own, pa.list_(pa.int64()))], names=["node", "shingles"])
 
+        return self.stored(self.texts.join(nodes.toDF("doc_id"), "doc_id", "left_semi").mapInArrow(sets, "node long, shingles array<long>"))
+
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        """Links among (a, b) pairs: those whose shingle sets are similar enough."""
         pairs = self.stored(pairs)
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        found = self.stored(self.texts.join(ends, "doc_id", "left_semi").mapInArrow(sets, "node long, shingles array<long>"))
+        found = self.shingled(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         both = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
         common = F.size(F.array_intersect("x", "y"))
         links = both.select("a", "b", (common / (F.size("x") + F.size("y") - common)).alias("similarity"))
         return self.stored(links.where(F.col("similarity") >= self.least))
 
+    def compare(self, near: DataFrame) -> DataFrame:
+        """For distinct (node, class) rows: the links of each text to all others of that class.
+
+        Gives (node, other, similarity, n_links) for each block in which a text has links:
+        their number, and the most similar text.
+        """
+        least = self.least
+        schema = pa.schema([("node", pa.int64()), ("other", pa.int64()), ("similarity", pa.float64()), ("n_links", pa.int64())])
+
+        def block(rows: pa.Table) -> pa.Table:
+            asks, nodes = rows["asks"].to_numpy(), rows["node"].to_numpy()
+            sets = [s.values.to_numpy() for s in rows["shingles"]]
+            if asks.all() or not asks.any():  # a part can be empty
+                return schema.empty_table()
+            x, y, sizes = np.flatnonzero(asks), np.flatnonzero(~asks), np.array([len(s) for s in sets])
+            shared = overlaps([sets[k] for k in x], [sets[k] for k in y])
+            similarity = shared / (sizes[x][:, None] + sizes[y] - shared)
+            similarity[nodes[x][:, None] == nodes[y]] = -1
+            n_links, best = (similarity >= least).sum(axis=1), similarity.argmax(axis=1)
+            found = pa.table({"node": nodes[x], "other": nodes[y][best], "similarity": similarity.max(axis=1), "n_links": n_links}, schema)
+            return found.filter(pa.array(n_links > 0))
+
+        near = self.stored(near)
+        members = self.nodes.join(near.select("class").distinct(), "class", "left_semi").select("node", "class")
+        sides = near.select("node", "class", F.lit(True).alias("asks")).unionByName(members.withColumn("asks", F.lit(False)))
+        rows = sides.join(self.shingled(sides.select("node").distinct()), "node")
+
+        def parts(side: Column) -> Column:
+            return F.ceil(F.greatest(F.sum(F.when(side, F.size("shingles"))) / BLOCK, F.count_if(side) / BLOCK_TEXTS)).cast("int")
+
+        # Each part of the asking texts meets each part of the class in a block of its own.
+        rows = rows.join(rows.groupBy("class").agg(parts(F.col("asks")).alias("m"), parts(~F.col("asks")).alias("n")), "class")
+        own = [F.array(F.pmod(F.xxhash64("node"), F.col(c)).cast("int")) for c in ("m", "n")]
+        every = [F.sequence(F.lit(0), F.col(c) - 1) for c in ("m", "n")]
+        rows = rows.withColumn("i", F.explode(F.when(F.col("asks"), own[0]).otherwise(every[0])))
+        rows = rows.withColumn("j", F.explode(F.when(F.col("asks"), every[1]).otherwise(own[1])))
+        blocks = rows.select("class", "i", "j", "asks", "node", "shingles").groupBy("class", "i", "j")
+        return self.stored(blocks.applyInArrow(block, "node long, other long, similarity double, n_links long"))
+
     def merge(self, links: DataFrame) -> None:
         """Add links and give every node the smallest node of its class."""
         self.links = links if self.links is None else self.links.unionByName(links)
@@ -200,21 +278,28 @@ class Join:
 
         rows = self.under_prefixes(depth)
         place = ["tree", "prefix", "class"]
-        rows = rows.join(rows.groupBy(place).agg(F.count("*").alias("size")), place).join(self.nodes.select("node", "trees"), "node")
+        sizes = rows.groupBy(place).agg(F.count("*").alias("size"))
+        placed = rows.join(sizes, place)
+        rows = placed.join(self.nodes.select("node", "trees"), "node")
         # The class of most texts under a prefix is not compared within itself.
         largest = rows.groupBy("tree", "prefix").agg(F.max(F.struct("size", "class")).alias("largest"))
         apart = rows.join(largest, ["tree", "prefix"]).where(F.col("class") != F.col("largest.class")).drop("largest")
         x, y = apart.alias("x"), rows.alias("y")
-        # Between small classes every possible link is verified. In a crowd one link of many is
-        # enough to join a class, so only pairs that are likely links need verifying.
-        slack = F.when(F.col("x.size") * F.col("y.size") <= 50, 3 * ERROR).otherwise(ERROR)
-        near = likeness(F.col("x.trees"), F.col("y.trees")) >= self.least - slack
+        few = F.col("x.size") * F.col("y.size") <= CROWD
+        near = likeness(F.col("x.trees"), F.col("y.trees")) >= self.least - 3 * ERROR
         same = (F.col("x.tree") == F.col("y.tree")) & (F.col("x.prefix") == F.col("y.prefix")) & (F.col("x.class") != F.col("y.class"))
         # Texts that share prefixes in several trees meet in the first of these only.
         shared = F.zip_with("x.trees", "y.trees", lambda s, t: F.shiftrightunsigned(s.bitwiseXOR(t), 8 * (SLOTS - depth)) == 0)
         meet = F.array_position(shared, True) == F.col("x.tree") + 1
-        pairs = x.join(y, same & near & meet).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        self.merge(self.verify(pairs))
+        pairs = x.join(y, same & few & near & meet).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        links = self.verify(pairs)
+
+        # A text that faces a crowd may hang on a single link to any of its texts.
+        crowds = sizes.where(F.col("size") ** 2 > CROWD).toDF("tree", "prefix", "crowd", "crowd_size")
+        smaller = F.struct("size", "class") < F.struct(F.col("crowd_size").alias("size"), F.col("crowd").alias("class"))
+        facing = placed.join(crowds, ["tree", "prefix"]).where(smaller & (F.col("size") * F.col("crowd_size") > CROWD))
+        found = self.compare(facing.select("node", F.col("crowd").alias("class")).distinct())
+        self.merge(links.unionByName(found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), "similarity")))
 
     def missed(self, depth: int) -> float:
         """Estimated share of links that prefixes of ``depth`` slots miss."""

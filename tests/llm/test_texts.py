@@ -91,6 +91,20 @@ def test_near_copies_match_brute_force(spark):
     assert got == dict(enumerate(group))
 
 
+def test_single_links_to_a_crowd_are_found(spark):
+    """Each of the last 40 texts is just similar enough to one text of a large class, and to no other."""
+    base = [f"v{i}" for i in range(400)]
+
+    def changed(words, places, name):
+        return [f"{name}x{i}" if i in places else w for i, w in enumerate(words)]
+
+    crowd = [changed(base, {20 + i % 180, 210 + i % 170}, f"c{i}") for i in range(300)]
+    # Of 396 shingles 353 stay, which makes a similarity of 0.804.
+    single = [changed(crowd[i], {2, *range(100, 148, 6)}, f"s{i}") for i in range(40)]
+    texts = [" ".join(t) for t in crowd + single]
+    assert {r.class_id for r in near_copies.join_near_copies(frame(spark, texts)).collect()} == {0}
+
+
 def test_quality_model_holds_on_held_out_rows(spark):
     rng = random.Random(5)
     good = ["The " + " ".join(rng.choice(["river", "stone", "walks", "slowly", "home"]) for _ in range(30)) + "." for _ in range(150)]
