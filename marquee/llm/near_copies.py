@@ -220,7 +220,6 @@ class Join:
             found = pa.table({"node": nodes[x], "other": nodes[y][best], "similarity": similarity.max(axis=1), "n_links": n_links}, schema)
             return found.filter(pa.array(n_links > 0))
 
-        near = self.stored(near)
         members = self.nodes.join(near.select("class").distinct(), "class", "left_semi").select("node", "class")
         sides = near.select("node", "class", F.lit(True).alias("asks")).unionByName(members.withColumn("asks", F.lit(False)))
         rows = sides.join(self.shingled(sides.select("node").distinct()), "node")
@@ -298,8 +297,11 @@ class Join:
         crowds = sizes.where(F.col("size") ** 2 > CROWD).toDF("tree", "prefix", "crowd", "crowd_size")
         smaller = F.struct("size", "class") < F.struct(F.col("crowd_size").alias("size"), F.col("crowd").alias("class"))
         facing = placed.join(crowds, ["tree", "prefix"]).where(smaller & (F.col("size") * F.col("crowd_size") > CROWD))
-        found = self.compare(facing.select("node", F.col("crowd").alias("class")).distinct())
-        self.merge(links.unionByName(found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), "similarity")))
+        facing = self.stored(facing.select("node", F.col("crowd").alias("class")).distinct())
+        if not facing.isEmpty():
+            found = self.compare(facing)
+            links = links.unionByName(found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), "similarity"))
+        self.merge(links)
 
     def missed(self, depth: int) -> float:
         """Estimated share of links that prefixes of ``depth`` slots miss."""
@@ -313,9 +315,8 @@ def join_near_copies(docs: DataFrame, size: int = 5, least: float = 0.8, recall:
 
     ``class_id`` is the smallest id among all texts connected by links of similarity
     ``least`` or more, ``text_id`` the smallest id with exactly this text, and ``n_links`` the
-    number of verified links of this text to different ones. Not every pair within a class
-    is compared, so ``n_links`` counts the links that hold the class together. Rows without an id can't be
-    referred to and are left out.
+    number of different texts this one is linked to. Rows without an id can't be referred to
+    and are left out.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     join = Join(texts, texts, size, least)
@@ -328,8 +329,10 @@ def join_near_copies(docs: DataFrame, size: int = 5, least: float = 0.8, recall:
     while depth > 3 and join.missed(depth) > 1 - recall:
         depth = next((d for d in range(depth - 1, 3, -1) if join.missed(d) <= 1 - recall), 3)
         join.match(depth)
-    linked = join.links.select(F.explode(F.array("a", "b")).alias("node"), F.array_sort(F.array("a", "b")).alias("link")).distinct()
-    linked = linked.groupBy("node").agg(F.count("*").alias("n_links"))
+    # All links of a text lie within its class, so they are counted there once classes are final.
+    several = join.nodes.groupBy("class").agg(F.count("*").alias("size")).where("size > 1")
+    linked = join.compare(join.stored(join.nodes.join(several, "class", "left_semi").select("node", "class")))
+    linked = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = join.nodes.select("node", F.col("class").alias("class_id")).join(linked, "node", "left")
     known = copies.join(classes.withColumnRenamed("node", "text_id"), "text_id")
     return signed.select("doc_id", "copy").join(known, "copy").select("doc_id", "class_id", "text_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -81,14 +81,18 @@ def test_near_copies_match_brute_force(spark):
         return {tuple(own[i : i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
 
     sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+    linked: list[set[str]] = [set() for _ in texts]
     for i in range(len(texts)):
         for j in range(i):
             both = len(sets[i] | sets[j])
             if (texts[i] or "") == (texts[j] or "") or both and len(sets[i] & sets[j]) / both >= 0.8:
+                if (texts[i] or "") != (texts[j] or ""):
+                    linked[i].add(texts[j])
+                    linked[j].add(texts[i])
                 a, b = sorted((group[i], group[j]))
                 group = [a if g == b else g for g in group]
-    got = {r.doc_id: r.class_id for r in near_copies.join_near_copies(frame(spark, texts)).collect()}
-    assert got == dict(enumerate(group))
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_copies.join_near_copies(frame(spark, texts)).collect()}
+    assert got == {i: (group[i], len(linked[i])) for i in range(len(texts))}
 
 
 def test_single_links_to_a_crowd_are_found(spark):
