@@ -28,12 +28,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies.
+    """Keep one row of each class of near copies, with the smallest id.
 
-    Documents without an id can't be named as copies and stay, as do repeated rows of a kept id.
+    Rows are told apart by number, as ids may be missing, repeated or stand for several texts.
     """
-    joined = near_copies.join_near_copies(docs)
-    return docs.join(joined.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = near_copies.numbered(docs)
+    joined = near_copies.join_rows(rows.select("row", F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    return rows.join(joined.where("not first").select("row"), "row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ is missed. Where a class is a crowd, this is done in blocks of bounded size, on
 sets of the whole class, and each text gives one row per block however many links it has.
 
 Null text counts as empty; empty texts are copies of each other. Texts of fewer than five
-words are one shingle. Repeated rows are copies. An empty table gives no rows.
+words are one shingle. Repeated rows are copies; an id with several texts is joined text by text. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -117,15 +117,15 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def sign(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, copy, trees) for (doc_id, text): ``copy`` is equal for equal texts; no trees without words."""
-    schema = pa.schema([("doc_id", pa.int64()), ("copy", pa.binary()), ("trees", pa.list_(pa.int64()))])
+    """(row, copy, trees) for (row, text): ``copy`` is equal for equal texts; no trees without words."""
+    schema = pa.schema([("row", pa.int64()), ("copy", pa.binary()), ("trees", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, copies, sets, held = [], [], [], 0
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for row, text in zip(batch.column(0), batch.column(1)):
                 text = text.as_py() or ""
-                ids.append(doc_id.as_py())
+                ids.append(row.as_py())
                 copies.append(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).digest())
                 sets.append(shingles(text, size))
                 held += len(sets[-1])
@@ -141,7 +141,7 @@ def sign(docs: DataFrame, size: int) -> DataFrame:
         trees = [next(signed) if len(s) else [] for s in sets]
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip((ids, copies, trees), schema)], schema=schema)
 
-    return docs.mapInArrow(run, "doc_id long, copy binary, trees array<long>")
+    return docs.mapInArrow(run, "row long, copy binary, trees array<long>")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -160,7 +160,7 @@ class Join:
     """State of one join: representatives with their classes, and the links found."""
 
     def __init__(self, texts: DataFrame, nodes: DataFrame, size: int, least: float):
-        self.spark, self.texts, self.size, self.least = texts.sparkSession, texts, size, least
+        self.spark, self.texts, self.size, self.least = texts.sparkSession, texts, size, least  # texts: (node, text)
         self.nodes = nodes  # (node, trees, class)
         self.links: DataFrame | None = None  # (a, b, similarity)
 
@@ -187,7 +187,7 @@ class Join:
                     own = [np.unique(shingles(t.as_py(), size)).view(np.int64) for t in part.column(1)]
                     yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own, pa.list_(pa.int64()))], names=["node", "shingles"])
 
-        return self.stored(self.texts.join(nodes.toDF("doc_id"), "doc_id", "left_semi").mapInArrow(sets, "node long, shingles array<long>"))
+        return self.stored(self.texts.join(nodes, "node", "left_semi").mapInArrow(sets, "node long, shingles array<long>"))
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Links among (a, b) pairs: those whose shingle sets are similar enough."""
@@ -310,20 +310,27 @@ class Join:
         return share or 0.0
 
 
-def join_near_copies(docs: DataFrame, size: int = 5, least: float = 0.8, recall: float = 0.998, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: doc_id, ``class_id``, ``text_id`` and ``n_links``.
+def numbered(docs: DataFrame) -> DataFrame:
+    """A stored copy of ``docs`` with a number for each row in ``row``, the same at each reading."""
+    path = run_dir(docs.sparkSession, "numbered")
+    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    rows.write.parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
 
-    ``class_id`` is the smallest id among all texts connected by links of similarity
-    ``least`` or more, ``text_id`` the smallest id with exactly this text, and ``n_links`` the
-    number of different texts this one is linked to. Rows without an id can't be referred to
-    and are left out.
+
+def join_rows(rows: DataFrame, size: int = 5, least: float = 0.8, recall: float = 0.998) -> DataFrame:
+    """For each of the ``numbered`` rows (row, doc_id, text): the columns of ``join_near_copies``, ``row`` and ``first``.
+
+    ``first`` is true for one row of each class, one with the smallest id. Ids may be null or
+    stand for several texts.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    join = Join(texts, texts, size, least)
-    signed = join.stored(sign(texts, size))
-    copies = join.stored(signed.groupBy("copy").agg(F.min("doc_id").alias("text_id")))
-    unique = signed.join(copies.select(F.col("text_id").alias("doc_id"), "copy"), ["doc_id", "copy"], "left_semi")
-    join.nodes = unique.select(F.col("doc_id").alias("node"), "trees", F.col("doc_id").alias("class"))
+    join = Join(rows.select(F.col("row").alias("node"), "text"), rows, size, least)
+    signed = join.stored(sign(rows.select("row", "text"), size))
+    named = join.stored(signed.select("row", "copy").join(rows.select("row", "doc_id"), "row"))
+    lowest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    copies = join.stored(named.groupBy("copy").agg(lowest.alias("own")).select("copy", "own", F.col("own.row").alias("node")))
+    unique = signed.withColumnRenamed("row", "node").join(copies.select("node"), "node", "left_semi")
+    join.nodes = unique.select("node", "trees", F.col("node").alias("class"))
     depth = SLOTS - 1
     join.match(depth)
     while depth > 3 and join.missed(depth) > 1 - recall:
@@ -333,6 +340,20 @@ def join_near_copies(docs: DataFrame, size: int = 5, least: float = 0.8, recall:
     several = join.nodes.groupBy("class").agg(F.count("*").alias("size")).where("size > 1")
     linked = join.compare(join.stored(join.nodes.join(several, "class", "left_semi").select("node", "class")))
     linked = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    classes = join.nodes.select("node", F.col("class").alias("class_id")).join(linked, "node", "left")
-    known = copies.join(classes.withColumnRenamed("node", "text_id"), "text_id")
-    return signed.select("doc_id", "copy").join(known, "copy").select("doc_id", "class_id", "text_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    known = copies.join(join.nodes.select("node", "class").join(linked, "node", "left"), "node")
+    known = known.join(known.groupBy("class").agg(F.min("own").alias("lowest")), "class")
+    ids = [F.col("lowest.doc_id").alias("class_id"), F.col("own.doc_id").alias("text_id")]
+    first = (F.col("row") == F.col("lowest.row")).alias("first")
+    return named.join(known, "copy").select("row", "doc_id", *ids, F.coalesce("n_links", F.lit(0)).alias("n_links"), first)
+
+
+def join_near_copies(docs: DataFrame, size: int = 5, least: float = 0.8, recall: float = 0.998, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row of ``docs``: doc_id, ``class_id``, ``text_id`` and ``n_links``.
+
+    ``class_id`` is the smallest id among all texts connected by links of similarity
+    ``least`` or more, ``text_id`` the smallest id with exactly this text, and ``n_links`` the
+    number of different texts this one is linked to. Rows without an id can't be referred to
+    and are left out.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
+    return join_rows(numbered(texts), size, least, recall).select("doc_id", "class_id", "text_id", "n_links")

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import contamination, identifiers, near_copies, quality_model, quality_rules, toxicity
 
 
@@ -95,6 +96,15 @@ def test_near_copies_match_brute_force(spark):
     assert got == {i: (group[i], len(linked[i])) for i in range(len(texts))}
 
 
+def test_repeated_rows_and_ids(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (1, "d e f"), (3, "g h i"), (3, "g h i"), (None, "a b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(tuple(r) for r in near_copies.join_near_copies(docs).collect())
+    assert got == [(1, 1, 1, 0)] * 3 + [(2, 1, 1, 0)] + [(3, 3, 3, 0)] * 2
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(tuple(r) for r in kept.collect()) == [(1, "a b c"), (1, "d e f"), (3, "g h i")]
+
+
 def test_single_links_to_a_crowd_are_found(spark):
     """Each of the last 40 texts is just similar enough to one text of a large class, and to no other."""
     base = [f"v{i}" for i in range(400)]
