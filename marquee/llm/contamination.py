@@ -13,7 +13,8 @@ blocks of at most ``block_chars`` characters, and each block scans the documents
 Benchmarks up to that size, the usual case, need one scan.
 
 Null texts have no words and match nothing; an item without words has no pattern.
-Rows that share an item id count as one item. An empty benchmark leaves every
+Rows that share an item id count as one item. The text of a row without an item id
+counts towards the words hit, but adds no id to the items found. An empty benchmark leaves every
 document clean. Repeated document rows are judged each for itself.
 """
 
@@ -38,7 +39,7 @@ def words(text: str | None) -> list[bytes]:
 class Passages:
     """Automaton over all windows of (item id, text) rows; each pattern carries its items."""
 
-    def __init__(self, items: list[tuple[str, str | None]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         import ahocorasick
 
         self.symbols: dict[bytes, str] = {}
@@ -46,7 +47,7 @@ class Passages:
         for item, text in items:
             line = "".join(self.symbols.setdefault(w, chr(0x10000 + len(self.symbols))) for w in words(text))
             for i in range(max(1, len(line) - window + 1) if line else 0):
-                owners.setdefault(line[i : i + window], set()).add(item)
+                owners.setdefault(line[i : i + window], set()).update([] if item is None else [item])
         self.machine = ahocorasick.Automaton()
         for pattern, own in owners.items():
             self.machine.add_word(pattern, (len(pattern), own))
@@ -72,8 +73,8 @@ def joined(ranges: list[tuple[int, int]]) -> list[list[int]]:
     return merged
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_chars: int) -> Iterator[list[tuple[str, str | None]]]:
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).where("text is not null and item is not null")
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_chars: int) -> Iterator[list[tuple[str | None, str]]]:
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).where("text is not null")
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     n = -(-chars // block_chars) or 1
     for block in range(n):
@@ -98,7 +99,7 @@ def find_passages(
 
     ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
-    def scan(items: list[tuple[str, str | None]]) -> Column:
+    def scan(items: list[tuple[str | None, str]]) -> Column:
         built: list[Passages] = []
 
         @F.arrow_udf("n_words long, hits array<struct<start:int,end:int>>, items array<string>")

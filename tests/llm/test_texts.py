@@ -96,6 +96,13 @@ def test_near_copies_match_brute_force(spark):
     assert got == {i: (group[i], len(linked[i])) for i in range(len(texts))}
 
 
+def test_benchmark_text_without_an_id_counts(spark):
+    docs = frame(spark, ["so short ANSWER, yes", "nothing here"])
+    benchmark = spark.createDataFrame([(None, "short answer")], "item_id int, text string")
+    found = contamination.find_passages(docs, benchmark).orderBy("doc_id").collect()
+    assert [(r.n_hit, r["items"]) for r in found] == [(2, []), (0, [])]
+
+
 def test_repeated_rows_and_ids(spark):
     rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (1, "d e f"), (3, "g h i"), (3, "g h i"), (None, "a b c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
