@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import contamination, identifiers, near_copies, packing, quality_model, quality_rules, sharding, token_counts, token_files, toxicity
+from marquee.llm import alignment, contamination, identifiers, manifest, near_copies, packing, quality_model, quality_rules, repeats, sharding, token_counts, token_files, toxicity
 from marquee.llm.encoding import tokenizer_json
 from marquee.llm.labelled import fold
 from marquee.workspace import run_dir
@@ -17,6 +17,9 @@ from marquee.workspace import run_dir
 #: Length of a training sequence in tokens.
 SEQUENCE_TOKENS = 4096
 
+#: Letters that an altered copy has in lower case.
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 #: Names of the shards that training jobs read.
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
@@ -103,3 +106,30 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its class of near copies (five-word shingles, similarity 0.8) and number of links."""
     return near_copies.join_near_copies(table(spark, folder, "documents"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, and how common the aligned pairs are in the corpus."""
+    docs = table(spark, folder, "documents")
+    found = alignment.align_tokens(docs, tokenizer_json("byte_bpe_50k.json"), alignment.model_bytes("piece_bpe_32k.model"))
+    return found.withColumnsRenamed({"id": "doc_id", "groups": "groups_sha256"})
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the manifest, and whether a later copy still agrees with its root.
+
+    The copy checked here has a fifth of the texts lower-cased, which the manifest has to notice.
+    """
+    text = F.col("text")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.translate(text, LETTERS, LETTERS.lower())).otherwise(text)
+    columns = ("doc_id", "source", "lang", "n_chars")
+    built = manifest.build_manifest(
+        table(spark, folder, "documents"), "source", "doc_id", manifest.row_digest(*columns, text), manifest.row_digest(*columns, altered)
+    )
+    return manifest.prove(built).withColumn("verified", F.col("folded_root") == F.col("root")).withColumnRenamed("id", "doc_id")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of 13 words or more that earlier documents hold: counts, and a digest of what is left."""
+    kept = repeats.remove_repeats(table(spark, folder, "documents"), window=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
