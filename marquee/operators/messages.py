@@ -199,6 +199,13 @@ def live_pairs(messages: DataFrame) -> DataFrame:
     )
 
 
+def live_ratings(messages: DataFrame) -> DataFrame:
+    """Like :func:`live_pairs`, from messages with a rating of 1 to 5 only."""
+    v = valid_messages(messages).where(F.col("rating").between(1, 5))
+    pick = newest(["event_time", "arrival", "partition", "offset"], ["rating"])
+    return v.groupBy("userId", "movieId").agg(pick.alias("_w")).select("userId", "movieId", F.col("_w.rating").alias("rating"))
+
+
 def messages_per_user(messages: DataFrame) -> DataFrame:
     """Valid messages per userId, re-sends counted."""
     return valid_messages(messages).groupBy("userId").agg(F.count("*").alias("messages"))

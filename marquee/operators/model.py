@@ -19,13 +19,16 @@ from marquee.functions.columns import dmy_text, film_genres, parse_dmy_date
 from marquee.operators.triples import add_folds
 from marquee.workspace import shared_root
 
-#: Session setting: user and item blocks of a fit, which is how many tasks it has.
+#: Session setting: user and item blocks of a fit, which is how many tasks it has. By default it follows the data.
 BLOCKS = "spark.marquee.als.blocks"
 
+#: Ratings for which a fit gets one more block.
+BLOCK_RATINGS = 2_000_000
+
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """Explicit-feedback ALS settings; ``blocks`` None takes the session setting ``BLOCKS``, or else 10."""
+    """Explicit-feedback ALS settings; ``blocks`` None takes the session setting ``BLOCKS``, or else follows the number of ratings."""
 
     rank: int = 10
     max_iter: int = 10
@@ -33,7 +36,7 @@ class AlsSettings:
     seed: int = 42
     blocks: int | None = None
 
-    def estimator(self) -> ALS:
+    def estimator(self, ratings: int) -> ALS:
         als = ALS(
             userCol="userId",
             itemCol="movieId",
@@ -45,7 +48,7 @@ class AlsSettings:
             implicitPrefs=False,
             coldStartStrategy="drop",
         )
-        blocks = self.blocks or int(SparkSession.active().conf.get(BLOCKS, "10"))
+        blocks = self.blocks or int(SparkSession.active().conf.get(BLOCKS, "0")) or max(10, ratings // BLOCK_RATINGS)
         return als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
 
 
@@ -59,7 +62,11 @@ def als_input(triples: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
-    return settings.estimator().fit(als_input(train))
+    data = als_input(train).persist()  # counted, then fitted
+    try:
+        return settings.estimator(data.count()).fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
@@ -71,6 +78,15 @@ def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
     )
 
 
+def predict_known(model: ALSModel, pairs: DataFrame, name: str) -> DataFrame:
+    """``pairs`` with the model's score as ``name``; null for an unknown user or movie."""
+    users = model.userFactors.select(F.col("id").alias("userId"), F.col("features").alias("_u"))
+    items = model.itemFactors.select(F.col("id").alias("movieId"), F.col("features").alias("_i"))
+    both = pairs.join(users, "userId", "left").join(items, "movieId", "left")
+    product = F.aggregate(F.zip_with("_u", "_i", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, x: a + x)
+    return both.select(*pairs.columns, product.cast("float").alias(name))
+
+
 def rmse(predictions: DataFrame) -> DataFrame:
     """One row: rmse = sqrt(mean((rating - prediction)²))."""
     err = F.col("rating") - F.col("prediction")
@@ -98,7 +114,8 @@ def tune(
     the partitioning; ``parallelism`` settings are fitted at once. The best
     setting is refitted on the whole training part.
     """
-    als = AlsSettings(seed=seed).estimator()
+    data = add_folds(als_input(train), folds, seed).persist()
+    als = AlsSettings(seed=seed).estimator(data.count())
     grid = (
         ParamGridBuilder()
         .addGrid(als.rank, list(ranks))
@@ -107,7 +124,6 @@ def tune(
         .build()
     )
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
-    data = add_folds(als_input(train), folds, seed).persist()
     cv = CrossValidator(
         estimator=als,
         estimatorParamMaps=grid,

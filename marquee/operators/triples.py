@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 _BUCKETS = 10000
 
 
-def training_triples(ratings: DataFrame, viewers: DataFrame, films: DataFrame) -> DataFrame:
+def timed_triples(ratings: DataFrame, viewers: DataFrame, films: DataFrame) -> DataFrame:
     """Rows with rating 1..5 and a known user and movie, reduced per (userId, movieId)
-    to the rating of the latest timestamp (null timestamps oldest; ties: higher rating).
+    to the latest timestamp and its rating (null timestamps oldest; ties: higher rating).
 
     The latest row is found with one number per row, ``timestamp * 10 + rating``
     as an exact 38-digit decimal (ratings are 1..5, so the timestamp decides
@@ -25,14 +25,20 @@ def training_triples(ratings: DataFrame, viewers: DataFrame, films: DataFrame) -
     """
     key = F.col("timestamp").cast("decimal(38,0)") * F.lit(10) + F.col("rating")
     latest = F.when(F.col("_k").isNull(), F.col("_r")).otherwise(F.pmod(F.col("_k"), F.lit(10)).cast("int"))
+    time = F.floor((F.col("_k") - latest) / F.lit(10)).cast("long")
     current = (
         ratings.where(F.col("rating").between(1, 5))
         .groupBy("userId", "movieId")
         .agg(F.max(key).alias("_k"), F.max("rating").alias("_r"))
-        .select("userId", "movieId", latest.alias("rating"))
+        .select("userId", "movieId", latest.alias("rating"), time.alias("timestamp"))
     )
     known = current.join(viewers.select("userId"), "userId", "left_semi").join(films.select("movieId"), "movieId", "left_semi")
-    return known.select("userId", "movieId", "rating")
+    return known.select("userId", "movieId", "rating", "timestamp")
+
+
+def training_triples(ratings: DataFrame, viewers: DataFrame, films: DataFrame) -> DataFrame:
+    """The (userId, movieId, rating) of :func:`timed_triples`."""
+    return timed_triples(ratings, viewers, films).select("userId", "movieId", "rating")
 
 
 def hash_bucket(seed: int, *cols: str) -> F.Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def recommended_conf(shuffle_partitions: int = 2000, max_partition_mb: int = 256, als_blocks: int = 200) -> dict[str, str]:
+def recommended_conf(shuffle_partitions: int = 2000, max_partition_mb: int = 256, als_blocks: int | None = None) -> dict[str, str]:
     """Settings for large inputs.
 
     * AQE re-plans at run time: it coalesces small shuffle partitions, turns a
@@ -21,17 +21,17 @@ def recommended_conf(shuffle_partitions: int = 2000, max_partition_mb: int = 256
       smaller ones), e.g. several thousand for tens of terabytes.
     * File splits of ``max_partition_mb`` keep scan tasks sized for executor memory.
     * ``als_blocks`` is the number of user and of item blocks that factor models are fitted in,
-      one task each; about one per few million ratings.
+      one task each. By default it follows the number of ratings.
     * Times are UTC; jobs that print times in text convert explicitly anyway.
     """
-    return {
+    width = {} if als_blocks is None else {"spark.marquee.als.blocks": str(als_blocks)}
+    return width | {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.files.maxPartitionBytes": f"{max_partition_mb}m",
-        "spark.marquee.als.blocks": str(als_blocks),
         "spark.sql.session.timeZone": "UTC",
     }
 
