@@ -36,7 +36,7 @@ class AlsSettings:
     seed: int = 42
     blocks: int | None = None
 
-    def estimator(self, ratings: int) -> ALS:
+    def estimator(self, ratings: int = 0) -> ALS:
         als = ALS(
             userCol="userId",
             itemCol="movieId",

@@ -8,9 +8,12 @@ from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.operators import approx, catalogue, paging, quality, stats, titles
+from marquee.operators.audience import audience, monthly_summaries
+from marquee.operators.close_titles import close_titles
 from marquee.operators.records import history_documents, null_profile, observed_nulls, to_messages
 from marquee.operators.triples import split_parts
 from marquee.plans.common import records, table, triples, write_json, write_parquet
+from marquee.streaming.store import AppendTable
 from marquee.workspace import run_dir
 
 # --- records ---------------------------------------------------------------
@@ -255,3 +258,20 @@ def title_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_request_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.title_matches(table(spark, data_dir, "title_requests"), table(spark, data_dir, "films"))
+
+
+def suggest_close_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three movies at most three typing errors away from each requested title that finds none."""
+    return close_titles(table(spark, data_dir, "title_requests"), table(spark, data_dir, "films"))
+
+
+def audience_by_period(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Estimated raters per month, trailing year and to date, from one stored summary per month.
+
+    With a ``folder`` used before, only months after the last one stored there are read from the ratings.
+    """
+    summaries = AppendTable(spark, f"{folder or run_dir(spark, 'audience')}/months", T.StructType.fromDDL("month date, users binary"))
+    summaries.create()
+    stored = summaries.read()
+    summaries.append(monthly_summaries(table(spark, data_dir, "film_ratings"), stored), stored.count())
+    return audience(summaries.read())

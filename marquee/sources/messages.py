@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marquee import schemas
 
@@ -51,8 +52,13 @@ def stream_messages(
         return reader.load().select("offset", "partition", "timestamp", "topic", "value")
     if path is None:
         raise ValueError("either path or kafka_options is required")
+    return stream_files(spark, path, schemas.RATING_MESSAGES, max_files_per_trigger)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a folder of Parquet files, or of a single one."""
     folder, glob = _split(spark, path)
-    reader = spark.readStream.schema(schemas.RATING_MESSAGES)
+    reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
