@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.encoding import BLANK
+from marquee.llm.memory import remembered
 from marquee.workspace import run_dir
 
 #: Bytes of remembered words in a Python worker (estimated), characters aligned in one go and sent to a tokenizer at once.
@@ -162,10 +163,9 @@ def groups_of(left_ends: np.ndarray, right_ends: np.ndarray) -> np.ndarray:
     return successor
 
 
-@functools.lru_cache(maxsize=1)
 def aligner(tokenizer: str, model: bytes) -> Aligner:
     """One per Python worker; its memory lasts between tasks."""
-    return Aligner(tokenizer, model)
+    return remembered((tokenizer, model), lambda: Aligner(tokenizer, model))
 
 
 FIELDS = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups": pa.string(), "links": pa.list_(pa.int64()), "times": pa.list_(pa.int64())}

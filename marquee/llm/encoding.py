@@ -12,18 +12,19 @@ executors with the task (1 to 2 MB), so executors need no local copy of it.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 
+from marquee.llm.memory import remembered
+
 #: Unicode white space, as tokenizers' split patterns understand it.
 BLANK = "\t-\r \x85\xa0  -     　"
 
-#: Pieces kept per Python worker before the memory is started afresh.
-MEMORY_PIECES = 1_500_000
+#: Bytes (estimated) of pieces kept per Python worker before the memory is started afresh.
+MEMORY_BYTES = 120_000_000
 
 #: Longer texts are encoded in slices of about this many characters.
 SLICE_CHARS = 1_000_000
@@ -57,6 +58,7 @@ class PieceEncoder:
         self.safe_cut = re.compile(f"[^{BLANK}][{BLANK}]").search
         self.joint = "" if self.keeps_blanks else " "
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _encode_alone(self, pieces: list[str]) -> None:
         for piece, coded in zip(pieces, self.tokenizer.encode_batch(pieces, add_special_tokens=False)):
@@ -70,8 +72,8 @@ class PieceEncoder:
                 size = 0
             groups[-1].append(piece)
             size += len(piece) + 1
-        for group in groups:
-            coded = self.tokenizer.encode(self.joint.join(group), add_special_tokens=False)
+        texts = [self.joint.join(group) for group in groups]
+        for group, coded in zip(groups, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
             ids = np.array(coded.ids, "<u4")
             starts = np.cumsum([0] + [len(p) + len(self.joint) for p in group])
             at = np.searchsorted(np.fromiter((o[0] for o in coded.offsets), np.int64, len(ids)), starts)
@@ -102,9 +104,11 @@ class PieceEncoder:
             return b"".join(map(known.__getitem__, pieces))
         except KeyError:
             pass
-        if len(known) > MEMORY_PIECES:
+        if self.held > MEMORY_BYTES:
             known.clear()
+            self.held = 0
         new = [p for p in set(pieces) if p not in known]
+        self.held += sum(200 + 4 * len(p) for p in new)  # a piece, its ids and their places in the table
         # A piece can be joined to others if it starts at a safe place and ends in a
         # character that is not blank: all but a text's first word and its blank end.
         joined = [p for p in new if not self.keeps_blanks or (p[0] in " \n\t\r" and not p[-1].isspace())]
@@ -116,8 +120,6 @@ class PieceEncoder:
         return b"".join(map(known.__getitem__, pieces))
 
 
-@functools.lru_cache(maxsize=2)
 def encoder(json_text: str) -> PieceEncoder:
-    """One encoder per tokenizer and Python worker; its memory lasts between tasks."""
-    return PieceEncoder(json_text)
-
+    """One encoder per Python worker; its memory lasts between tasks."""
+    return remembered(json_text, lambda: PieceEncoder(json_text))

@@ -38,6 +38,9 @@ KINDS = list(PATTERNS)
 #: Any token that holds a digit.
 CANDIDATE = r"(?<![^\s])[^\s0-9]*+[0-9][^\s]*+"
 
+#: Parts of a text taken in one go.
+PARTS = 500
+
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
 
@@ -45,10 +48,10 @@ def occurrences(text: Column, pattern: str, kind: str) -> Column:
     """All matches as (kind, start, end, value, before); ``before`` is some text in front.
 
     Matches are put between marks and the text is split there, so every second part
-    is a match and the lengths of the parts add up to offsets.
+    is a match and the lengths of the parts add up to offsets. Parts are taken in blocks, as
+    adding a match copies those of its block: a text may be a table of many thousand numbers.
     """
     parts = F.split(F.regexp_replace(text, f"({pattern})", "\u0001$1\u0001"), "\u0001")
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), F.array().cast(SPAN).alias("found"))
 
     def step(a: Column, part: Column) -> Column:
         end = a.at + F.char_length(part)
@@ -60,7 +63,16 @@ def occurrences(text: Column, pattern: str, kind: str) -> Column:
             F.when(a.inside, F.concat(a.found, F.array(match))).otherwise(a.found).alias("found"),
         )
 
-    return F.aggregate(parts, start, step, lambda a: a.found)
+    def matches(parts: Column) -> Column:
+        def block(a: Column, i: Column) -> Column:
+            first = F.struct(a.at.alias("at"), a.inside.alias("inside"), a.before.alias("before"), F.array().cast(SPAN).alias("found"))
+            own = F.slice(parts, i * PARTS + 1, F.lit(PARTS))
+            return F.aggregate(own, first, step, lambda b: F.struct(b.at.alias("at"), b.inside.alias("inside"), b.before.alias("before"), F.concat(a.found, F.array(b.found)).alias("found")))
+
+        start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), F.array().cast(f"array<{SPAN}>").alias("found"))
+        return F.aggregate(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / PARTS).cast("int")), start, block, lambda a: F.flatten(a.found))
+
+    return F.transform(F.array(parts), matches)[0]  # splits once, however often the parts are used
 
 
 def n_digits(value: Column) -> Column:

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.memory import remembered
 from marquee.workspace import run_dir
 
 #: Trees of the forest and slots of a label, each slot one byte.
@@ -56,18 +57,16 @@ class WordHashes(dict):
     """64-bit hashes of words, kept while there is room."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         self[word] = value = int.from_bytes(hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=8).digest())
         return value
 
 
-HASHES = WordHashes()
-
-
 def shingles(text: str | None, size: int) -> np.ndarray:
     """Hash of each run of ``size`` words, in order; none for a text without words."""
-    words = np.array([HASHES[w] for w in (text or "").split()], np.uint64)
+    hashes = remembered(WordHashes, WordHashes)
+    words = np.array([hashes[w] for w in (text or "").split()], np.uint64)
     n = max(1, len(words) - size + 1) if len(words) else 0
     total = np.zeros(n, np.uint64)
     for k in range(min(size, len(words))):
@@ -233,7 +232,8 @@ class Join:
         every = [F.sequence(F.lit(0), F.col(c) - 1) for c in ("m", "n")]
         rows = rows.withColumn("i", F.explode(F.when(F.col("asks"), own[0]).otherwise(every[0])))
         rows = rows.withColumn("j", F.explode(F.when(F.col("asks"), every[1]).otherwise(own[1])))
-        blocks = rows.select("class", "i", "j", "asks", "node", "shingles").groupBy("class", "i", "j")
+        # The rows lie by class so far; the blocks of a large class are to spread over all tasks.
+        blocks = rows.select("class", "i", "j", "asks", "node", "shingles").repartition("class", "i", "j").groupBy("class", "i", "j")
         return self.stored(blocks.applyInArrow(block, "node long, other long, similarity double, n_links long"))
 
     def merge(self, links: DataFrame) -> None:
@@ -318,11 +318,12 @@ def numbered(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def join_rows(rows: DataFrame, size: int = 5, least: float = 0.8, recall: float = 0.998) -> DataFrame:
+def join_rows(rows: DataFrame, size: int = 5, least: float = 0.8, recall: float = 0.998, count_links: bool = True) -> DataFrame:
     """For each of the ``numbered`` rows (row, doc_id, text): the columns of ``join_near_copies``, ``row`` and ``first``.
 
     ``first`` is true for one row of each class, one with the smallest id. Ids may be null or
-    stand for several texts.
+    stand for several texts. Without ``count_links``, which takes a comparison of all texts within
+    each class, ``n_links`` is null.
     """
     join = Join(rows.select(F.col("row").alias("node"), "text"), rows, size, least)
     signed = join.stored(sign(rows.select("row", "text"), size))
@@ -336,15 +337,19 @@ def join_rows(rows: DataFrame, size: int = 5, least: float = 0.8, recall: float
     while depth > 3 and join.missed(depth) > 1 - recall:
         depth = next((d for d in range(depth - 1, 3, -1) if join.missed(d) <= 1 - recall), 3)
         join.match(depth)
-    # All links of a text lie within its class, so they are counted there once classes are final.
-    several = join.nodes.groupBy("class").agg(F.count("*").alias("size")).where("size > 1")
-    linked = join.compare(join.stored(join.nodes.join(several, "class", "left_semi").select("node", "class")))
-    linked = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    known = copies.join(join.nodes.select("node", "class").join(linked, "node", "left"), "node")
+    nodes = join.nodes.select("node", "class")
+    if count_links:  # all links of a text lie within its class, so they are counted there once classes are final
+        several = nodes.groupBy("class").agg(F.count("*").alias("size")).where("size > 1")
+        linked = join.compare(join.stored(nodes.join(several, "class", "left_semi")))
+        nodes = nodes.join(linked.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+    else:
+        nodes = nodes.withColumn("n_links", F.lit(None).cast("long"))
+    known = copies.join(nodes, "node")
     known = known.join(known.groupBy("class").agg(F.min("own").alias("lowest")), "class")
     ids = [F.col("lowest.doc_id").alias("class_id"), F.col("own.doc_id").alias("text_id")]
     first = (F.col("row") == F.col("lowest.row")).alias("first")
-    return named.join(known, "copy").select("row", "doc_id", *ids, F.coalesce("n_links", F.lit(0)).alias("n_links"), first)
+    n_links = F.coalesce("n_links", F.lit(0)) if count_links else F.col("n_links")
+    return named.join(known, "copy").select("row", "doc_id", *ids, n_links.alias("n_links"), first)
 
 
 def join_near_copies(docs: DataFrame, size: int = 5, least: float = 0.8, recall: float = 0.998, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

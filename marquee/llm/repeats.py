@@ -3,13 +3,13 @@
 A passage repeats if a run of ``window`` words also starts in a document with a smaller id.
 Every run is looked up in a full-text index, but no index covers the whole corpus, and no
 document is taken past all indexes. Each run of words names its shard itself: of the hashes of
-its five-word grams, the least is its anchor, and equal runs have equal anchors. Neighbouring
+its three-word grams, the least is its anchor, and equal runs have equal anchors. Neighbouring
 runs mostly share an anchor and travel as one stretch of text.
 
 A shard first drops stretches whose anchor only one document has, usually most. Over the others it
 builds an FM-index: the words before each sorted suffix, in a wavelet tree of packed bits.
 Backward search, for all places at once, finds how far the words up to each place match
-further places, and keeps matches of ``window`` words whose earliest document is another.
+further places, and gives the earliest document for each match of ``window`` words.
 
 Runs that several documents of one batch share travel once, for the first of them; the others
 are repeats whatever the shard says. So a passage that a third of all documents holds comes to its
@@ -22,7 +22,6 @@ last. Texts shorter than a window stay whole. An empty table gives no rows.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -32,10 +31,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^ \t-\r]+")
+#: Words in a gram whose hash can be an anchor. Shorter grams make longer stretches, of which more have to be indexed.
+GRAM = 3
 
-#: Words in a gram whose hash can be an anchor.
-GRAM = 5
+#: How hard stretches are compressed for their way to the shards.
+LEVEL = 3
 
 #: Characters cut in one go, and bytes of text for which there is a shard.
 BATCH_CHARS, SHARD_BYTES = 6_000_000, 8_000_000
@@ -44,6 +44,11 @@ BATCH_CHARS, SHARD_BYTES = 6_000_000, 8_000_000
 LAST = 2**63 - 1
 
 
+def words_of(text: str | None) -> list[bytes]:
+    """Runs of characters other than ASCII white space, which is just what bytes are split at."""
+    return (text or "").encode().split()
+
+
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` words from each place on."""
     total = np.zeros(max(0, len(words) - size + 1), np.uint64)
@@ -97,11 +102,11 @@ class WaveletTree:
 
 
 class TextIndex:
-    """FM-index of words, numbered from 1 on; 0 parts stretches. Suffixes are sorted by their first ``depth`` words at least."""
+    """FM-index of words, numbered from 1 on; each stretch begins with a 0. Suffixes are sorted by their first ``depth`` words at least."""
 
     def __init__(self, words: np.ndarray, depth: int):
         rank, done = words.astype(np.int64), 1
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank, kind="stable") if depth == 1 else None
         while done < depth:  # sorted by so many words; now by twice as many
             later = np.append(rank[done:], np.zeros(min(done, len(rank)), np.int64))
             key = rank * (len(words) + int(words.max()) + 2) + later
@@ -131,20 +136,23 @@ class TextIndex:
         return ends[many], low[many], high[many]
 
 
-def repeated_ends(words: np.ndarray, stretch_of: np.ndarray, ids: np.ndarray, window: int) -> np.ndarray:
-    """Where runs of ``window`` words end that also occur in a stretch with a smaller id."""
-    index = TextIndex(words, window)
-    since = np.arange(len(words)) - np.maximum.accumulate(np.where(words == 0, np.arange(len(words)), -1))
-    ends, low, high = index.match(words, np.flatnonzero(since >= window), window)
-    if not len(ends):
-        return ends
-    # Intervals of one length are equal or apart, so each suffix is looked at once.
-    lows, which = np.unique(low, return_inverse=True)
-    highs = np.zeros_like(lows)
-    highs[which] = high
-    holders = np.append(ids[stretch_of[index.order]], LAST)
-    earliest = np.minimum.reduceat(holders, np.column_stack([lows, highs]).ravel())[::2]
-    return ends[earliest[which] < ids[stretch_of[ends]]]
+def earliest_holders(words: np.ndarray, ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For stretches (each begins with a 0) and the smallest id that holds each: the end of every run of
+    ``window`` words, and the smallest id of all stretches that have it."""
+    index, places = TextIndex(words, window), np.arange(len(words))
+    stretch_of = np.cumsum(words == 0) - 1
+    ends = np.flatnonzero(places - np.maximum.accumulate(np.where(words == 0, places, -1)) >= window)
+    earliest = ids[stretch_of[ends]]
+    found, low, high = index.match(words, ends, window)
+    if len(found):
+        # Intervals of one length are equal or apart, so each suffix is looked at once.
+        lows, which = np.unique(low, return_inverse=True)
+        highs = np.zeros_like(lows)
+        highs[which] = high
+        holders = np.append(ids[stretch_of[index.order]], LAST)
+        least = np.minimum.reduceat(holders, np.column_stack([lows, highs]).ravel())[::2]
+        earliest[np.searchsorted(ends, found)] = least[which]
+    return ends, earliest
 
 
 SPANS = pa.schema([("id", pa.int64()), ("text_crc", pa.int64()), ("first", pa.int32()), ("end", pa.int32())])
@@ -166,7 +174,7 @@ def _unpacked(raw: bytes, n: int) -> np.ndarray:
 def cut(docs: list[tuple[int, str]], window: int, shards: int) -> Iterator[dict]:
     """Stretches of a batch of (id, text) by shard. Ranges known to repeat within the batch have no text."""
     docs = sorted(docs, key=lambda d: d[0])
-    texts = [WORD.findall(t) for _, t in docs]
+    texts = [words_of(t) for _, t in docs]
     sizes = np.array([len(w) for w in texts])
     words = [w for own in texts for w in own]
     if len(words) < window:
@@ -203,9 +211,9 @@ def cut(docs: list[tuple[int, str]], window: int, shards: int) -> Iterator[dict]
     shard = (key >> np.uint64(20)) % np.uint64(shards)
     order = np.argsort(shard, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
-        text = "\n".join([" ".join(words[i:j]) for i, j in zip(a[part].tolist(), b[part].tolist())]).encode("utf-8")
+        text = b"\n".join([b" ".join(words[i:j]) for i, j in zip(a[part].tolist(), b[part].tolist())])
         places = _packed(ids[a[part]], crcs[a[part]], first[a[part]], (key[part] & np.uint64(0xFFFFFFFF)).astype(np.int64))
-        yield {"shard": int(shard[part[0]]), "places": places, "text": pa.compress(text, codec="zstd", asbytes=True), "n": len(part), "n_bytes": len(text)}
+        yield {"shard": int(shard[part[0]]), "places": places, "text": pa.Codec("zstd", LEVEL).compress(text, asbytes=True), "n": len(part), "n_bytes": len(text)}
 
 
 def look_up(rows: Iterator[dict], window: int) -> pa.Table:
@@ -227,22 +235,31 @@ def look_up(rows: Iterator[dict], window: int) -> pa.Table:
         shared[order] = np.repeat(ids[order][first] != ids[order][last], last - first + 1)
         texts, at = [], 0
         for (raw, size), own in zip(lines, places):
-            part = pa.decompress(raw, size, codec="zstd", asbytes=True).decode("utf-8").split("\n")
+            part = pa.decompress(raw, size, codec="zstd", asbytes=True).split(b"\n")
             texts += [part[i] for i in np.flatnonzero(shared[at : at + len(part)])]
             at += own.shape[1]
         if texts:
             ids, crcs, firsts = ids[shared], crcs[shared], firsts[shared]
-            split = " \n ".join(texts).split(" ")
-            numbers = pd.factorize(np.array(["\n", *split], object))[0]  # the line break is 0
-            stretch_of = np.cumsum(numbers == 0) - 1
-            begins = np.flatnonzero(numbers == 0) + 1
-            ends = repeated_ends(numbers, stretch_of, ids, window)
-            # Neighbouring runs of a stretch are one range.
-            if len(ends):
-                a, b = (ends[at] for at in runs(np.append(True, np.diff(ends) > 1)))
-                own = stretch_of[a]
-                start = firsts[own] + a - window + 1 - begins[own]
-                found.append((ids[own], crcs[own], start, start + b - a + window))
+            # Equal stretches are indexed once, for the first document that has them.
+            which, different = pd.factorize(np.array(texts, object))
+            holders = np.full(len(different), LAST)
+            np.minimum.at(holders, which, ids)
+            split = b" \n ".join(different).split(b" ")
+            numbers = pd.factorize(np.array([b"\n", *split], object))[0]  # the line break is 0
+            ends, earliest = earliest_holders(numbers, holders, window)
+
+            # Every stretch takes over what was found for its text, one row for each of its runs.
+            begins = np.flatnonzero(numbers == 0)
+            low, high = np.searchsorted(ends, begins), np.searchsorted(ends, np.append(begins[1:], len(numbers)))
+            times = (high - low)[which]
+            own = np.repeat(np.arange(len(which)), times)
+            run = np.arange(len(own)) - np.repeat(np.cumsum(times) - times, times)
+            repeated = earliest[low[which[own]] + run] < ids[own]
+            own, run = own[repeated], run[repeated]
+            if len(own):  # neighbouring runs are one range
+                a, b = runs(np.append(True, (np.diff(run) != 1) | (np.diff(own) != 0)))
+                own, start = own[a], firsts[own[a]] + run[a]
+                found.append((ids[own], crcs[own], start, start + run[b] - run[a] + window))
     if not found:
         return SPANS.empty_table()
     return pa.Table.from_arrays([pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*found), SPANS)], schema=SPANS)
@@ -285,13 +302,13 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     def shortened(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         rows = []
         for text, own in zip(texts, ranges):
-            words, kept, at, removed = WORD.findall(text.as_py() or ""), [], 0, 0
+            words, kept, at, removed = words_of(text.as_py()), [], 0, 0
             for span in own.as_py() or ():
                 first, end = max(at, span["first"]), span["end"]
                 kept += words[at:first]
                 removed += max(0, end - first)
                 at = max(at, end)
-            rows.append((len(words), removed, " ".join(kept + words[at:])))
+            rows.append((len(words), removed, b" ".join(kept + words[at:]).decode()))
         columns = zip(*rows) if rows else ([], [], [])
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()))], ["n_words", "n_removed", "kept_text"])
 

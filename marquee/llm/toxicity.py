@@ -35,6 +35,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.llm.memory import remembered
+
 #: Words as both models see them: letters of lower-cased text.
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -66,6 +68,7 @@ def word_counts(examples: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<struct<word:string,bit:int>>")
     def first_places(texts: pa.Array) -> pa.Array:
+        remembered("toxicity")  # nothing, but other operators' memory goes
         rows = []
         for text in texts:
             words = WORD.findall((text.as_py() or "").lower())
@@ -125,6 +128,7 @@ def evidence(ratios: dict[str, float], text: Column, stretch: int = 12, least_wo
 
     @F.arrow_udf(T.DoubleType())
     def means(texts: pa.Array) -> pa.Array:
+        remembered("toxicity")
         return pa.array([strongest(t.as_py()) for t in texts], pa.float64())
 
     return means(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from marquee.llm import repeats
 def plain(rows: list[tuple], window: int) -> dict:
     """(words, removed words, kept text) by row number, by definition."""
     first: dict[tuple, int] = {}
-    texts = [repeats.WORD.findall(text or "") for _, text in rows]
+    texts = [re.findall(r"[^ \t-\r]+", text or "") for _, text in rows]
     ids = [repeats.LAST if i is None else i for i, _ in rows]
     for i, words in zip(ids, texts):
         for k in range(len(words) - window + 1):
@@ -42,18 +43,17 @@ def made_texts(seed: int) -> list[tuple]:
     return rows + [(None, rows[5][1]), (None, rows[5][1]), (3, None), (4, ""), (rows[7][0], rows[8][1]), (rows[7][0], rows[7][1]), (2000, "x " * 3000), (2001, "x " * 50)]
 
 
-def test_index_finds_all_repeated_runs():
+def test_index_finds_the_earliest_holder_of_every_run():
     rng = np.random.default_rng(1)
     words = np.append(0, rng.integers(0, 4, 3000))
     stretch = np.cumsum(words == 0) - 1
     ids = rng.integers(0, 50, stretch[-1] + 1)
     earliest: dict[tuple, int] = {}
-    ends = [e for e in range(5, len(words)) if (words[e - 4 : e + 1] > 0).all()]
-    for e in ends:
-        run = tuple(words[e - 4 : e + 1])
+    runs = [(e, tuple(words[e - 4 : e + 1])) for e in range(5, len(words)) if (words[e - 4 : e + 1] > 0).all()]
+    for e, run in runs:
         earliest[run] = min(earliest.get(run, 99), ids[stretch[e]])
-    want = [e for e in ends if earliest[tuple(words[e - 4 : e + 1])] < ids[stretch[e]]]
-    assert sorted(repeats.repeated_ends(words, stretch, ids, 5)) == want
+    ends, found = repeats.earliest_holders(words, ids, 5)
+    assert list(zip(ends, found)) == [(e, earliest[run]) for e, run in runs]
 
 
 @pytest.mark.parametrize("window, sizes", [(13, {}), (13, {"batch_chars": 500, "shard_bytes": 3000}), (3, {"batch_chars": 200, "shard_bytes": 5000})])
