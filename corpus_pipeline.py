@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Rows are told apart by number, as ids may be missing, repeated or stand for several texts.
     """
     rows = near_copies.numbered(docs)
-    joined = near_copies.join_rows(rows.select("row", F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    joined = near_copies.join_rows(rows.select("row", F.col("doc_id").cast("long").alias("doc_id"), "text"), count_links=False)
     return rows.join(joined.where("not first").select("row"), "row", "left_anti").select(docs.columns)
 
 
