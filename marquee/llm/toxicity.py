@@ -43,16 +43,30 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Discount of Kneser-Ney smoothing. At 2, a word needs a third sighting to say anything.
 DISCOUNT = 2.0
 
+#: Evidence from which on a text counts as toxic where labels are too few to learn it.
+DEFAULT_CUT = 0.33
+
 
 def contexts(bits: Column) -> Column:
     """Number of different values behind 64 bits, one of which each value sets."""
     return -64 * F.log(F.greatest(64 - F.bit_count(bits), F.lit(0.5)) / 64)
 
 
+class Ratios(NamedTuple):
+    """Words and how much likelier each is in toxic text, packed: the driver sends them on and needs no table."""
+
+    words: bytes
+    values: bytes
+
+    def table(self) -> dict[str, float]:
+        """Built once per Python worker."""
+        return remembered(self, lambda: dict(zip(self.words.decode().split("\n"), np.frombuffer(self.values).tolist())))
+
+
 class Model(NamedTuple):
     """Log ratios of frequent words, and the evidence from which on a text counts as toxic."""
 
-    ratios: dict[str, float]
+    ratios: Ratios
     cut: float
 
 
@@ -96,12 +110,12 @@ def word_counts(examples: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(*sums).select("word", counted("all"), counted("rest"))
 
 
-def log_ratios(counts: DataFrame, vocabulary: int) -> dict[str, float]:
-    """For each frequent word of (word, toxic, ordinary, shared), how much likelier it is in toxic text; none without both classes."""
+def log_ratios(counts: DataFrame, vocabulary: int) -> Ratios | None:
+    """For each frequent word of (word, toxic, ordinary, shared), how much likelier it is in toxic text; None without both classes."""
     discounts = [F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_freed") for c in ("toxic", "ordinary")]
     total = counts.agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "shared")), *discounts).first()
     if not total.toxic or not total.ordinary:
-        return {}
+        return None
 
     def likelihood(count: str) -> Column:
         own = F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / total[count]
@@ -110,13 +124,14 @@ def log_ratios(counts: DataFrame, vocabulary: int) -> dict[str, float]:
     ratio = F.log(likelihood("toxic")) - F.log(likelihood("ordinary"))
     frequent = counts.where((F.col("toxic") > DISCOUNT) | (F.col("ordinary") > DISCOUNT))
     top = frequent.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "word").limit(vocabulary)
-    return {r.word: r.ratio for r in top.select("word", ratio.alias("ratio")).collect()}
+    rows = top.select("word", ratio.alias("ratio")).toArrow()
+    return Ratios("\n".join(rows["word"].to_pylist()).encode(), rows["ratio"].to_numpy().astype("f8").tobytes())
 
 
-def evidence(ratios: dict[str, float], text: Column, stretch: int = 12, least_words: int = 6) -> Column:
+def evidence(model: Ratios, text: Column, stretch: int = 12, least_words: int = 6) -> Column:
     """Mean log ratio of the most toxic ``stretch`` words of a text; null without words."""
 
-    def strongest(text: str | None) -> float | None:
+    def strongest(text: str | None, ratios: dict[str, float]) -> float | None:
         words = WORD.findall((text or "").lower())
         # A word that only repeats the one before it says nothing new.
         values = np.array([0.0 if w == v else ratios.get(w, 0.0) for v, w in zip(["", *words], words)])
@@ -128,13 +143,13 @@ def evidence(ratios: dict[str, float], text: Column, stretch: int = 12, least_wo
 
     @F.arrow_udf(T.DoubleType())
     def means(texts: pa.Array) -> pa.Array:
-        remembered("toxicity")
-        return pa.array([strongest(t.as_py()) for t in texts], pa.float64())
+        ratios = model.table()
+        return pa.array([strongest(t.as_py(), ratios) for t in texts], pa.float64())
 
     return means(text)
 
 
-def best_cut(ratios: dict[str, float], examples: DataFrame, default: float = 0.33) -> float:
+def best_cut(ratios: Ratios, examples: DataFrame, default: float = DEFAULT_CUT) -> float:
     """Evidence that parts the classes of ``examples`` with the least mean error; ``default`` if one class is missing.
 
     Spark counts the examples by evidence in hundredths, so few rows come back at any size.
@@ -169,9 +184,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     counts = word_counts(texts.join(known, "doc_id").withColumn("aside", aside)).persist()
     try:
         ratios = log_ratios(counts.select("word", "all.*"), vocabulary)
-        if not ratios:
+        if ratios is None:
             raise ValueError("labels of both classes are needed")
         rest = log_ratios(counts.select("word", "rest.*"), vocabulary)
     finally:
         counts.unpersist()
+    if rest is None:
+        return Model(ratios, DEFAULT_CUT)
     return Model(ratios, best_cut(rest, texts.where(aside).join(known.where(aside), "doc_id")))

@@ -154,7 +154,7 @@ def test_toxicity_finds_insults_in_long_texts(spark):
     docs = frame(spark, [text(40, 4 * (i % 4 == 0)) for i in range(400)])
     labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("label"))
     model = toxicity.train(docs, labels)
-    ratios = model.ratios
+    ratios = model.ratios.table()
     assert min(ratios["dimwit"], ratios["fool"]) > 2 > max(v for w, v in ratios.items() if w in words)
     odd = frame(spark, [None, "", text(2000, 0), text(2000, 0) + " you dimwit fool " + text(2000, 0)])
     scores = [r.s for r in odd.select(toxicity.toxic_score(model, F.col("text")).alias("s")).collect()]
