@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
+
 _held: dict[Hashable, Any] = {}
 
 
@@ -16,5 +18,6 @@ def remembered(key: Hashable, make: Callable[[], Any] = dict) -> Any:
     """What is held under ``key``; made anew, and everything else dropped, if another operator has run meanwhile."""
     if key not in _held:
         _held.clear()
+        pa.default_memory_pool().release_unused()
         _held[key] = make()
     return _held[key]
