@@ -99,7 +99,7 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = table(spark, folder, "documents"), fold("doc_id", 4) == 2
     labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
     model = toxicity.train(docs.where(~held_out), labels.where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxic_score(model, F.col("text")).alias("score"))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model).select("row.doc_id", "row.held_out", "score")
     return scored.withColumn("predicted", (F.col("score") >= DECISION).cast("int"))
 
 

@@ -14,9 +14,10 @@ scored by models that were trained without them.
 Contexts are one word long in the backoff only. Models of word pairs told both classes
 apart less well, as toxic passages are short and their pairs rarely come again.
 
-Counting is one aggregation over all words of all labelled documents. The models keep
-the ``vocabulary`` most frequent words, which bounds what is sent to the tasks; other
-words are left to the shared backoff, where both models agree.
+Counting is one aggregation over all words of all labelled documents. Every word seen
+often enough to say something counts. The ``vocabulary`` most frequent ones are sent to
+the tasks; the others stay in a stored table, which texts that hold such words are joined
+with. So memory is bounded however many words there are, and scores don't depend on it.
 
 Null and empty texts have the lowest score. Labels other than 0 and 1, and labels of
 unknown documents, are left out. Repeated document rows are scored each for itself.
@@ -36,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.llm.memory import remembered
+from marquee.workspace import run_dir
 
 #: Words as both models see them: letters of lower-cased text.
 WORD = re.compile(r"[^\W\d_]+")
@@ -63,10 +65,18 @@ class Ratios(NamedTuple):
         return remembered(self, lambda: dict(zip(self.words.decode().split("\n"), np.frombuffer(self.values).tolist())))
 
 
+class Words(NamedTuple):
+    """How much likelier each word is in toxic text."""
+
+    frequent: Ratios
+    #: Stored (word, ratio) of all others; None if there are no others.
+    rare: DataFrame | None
+
+
 class Model(NamedTuple):
-    """Log ratios of frequent words, and the evidence from which on a text counts as toxic."""
+    """Log ratios of words, and the evidence from which on a text counts as toxic."""
 
-    ratios: Ratios
+    words: Words
     cut: float
 
 
@@ -110,8 +120,8 @@ def word_counts(examples: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(*sums).select("word", counted("all"), counted("rest"))
 
 
-def log_ratios(counts: DataFrame, vocabulary: int) -> Ratios | None:
-    """For each frequent word of (word, toxic, ordinary, shared), how much likelier it is in toxic text; None without both classes."""
+def log_ratios(counts: DataFrame, vocabulary: int) -> Words | None:
+    """For each word of (word, toxic, ordinary, shared) that says something, how much likelier it is in toxic text; None without both classes."""
     discounts = [F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_freed") for c in ("toxic", "ordinary")]
     total = counts.agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "shared")), *discounts).first()
     if not total.toxic or not total.ordinary:
@@ -122,19 +132,54 @@ def log_ratios(counts: DataFrame, vocabulary: int) -> Ratios | None:
         return own + total[f"{count}_freed"] / total[count] * F.col("shared") / total.shared
 
     ratio = F.log(likelihood("toxic")) - F.log(likelihood("ordinary"))
-    frequent = counts.where((F.col("toxic") > DISCOUNT) | (F.col("ordinary") > DISCOUNT))
-    top = frequent.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "word").limit(vocabulary)
-    rows = top.select("word", ratio.alias("ratio")).toArrow()
-    return Ratios("\n".join(rows["word"].to_pylist()).encode(), rows["ratio"].to_numpy().astype("f8").tobytes())
+    telling = counts.where((F.col("toxic") > DISCOUNT) | (F.col("ordinary") > DISCOUNT))
+    path = run_dir(counts.sparkSession, "toxicity_words")
+    telling.select("word", ratio.alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("seen")).write.parquet(path)
+    stored = counts.sparkSession.read.schema("word string, ratio double, seen double").parquet(path)
+    top = stored.orderBy(F.desc("seen"), "word").limit(vocabulary).toArrow()
+    frequent = Ratios("\n".join(top["word"].to_pylist()).encode(), top["ratio"].to_numpy().astype("f8").tobytes())
+    if top.num_rows < vocabulary:
+        return Words(frequent, None)
+    word, seen = top["word"][-1].as_py(), top["seen"][-1].as_py()
+    beyond = (F.col("seen") < seen) | ((F.col("seen") == seen) & (F.col("word") > word))
+    return Words(frequent, stored.where(beyond).select("word", "ratio"))
+
 
+#: Rare words of one text with their ratios.
+FOUND = "array<struct<word:string,ratio:double>>"
 
-def evidence(model: Ratios, text: Column, stretch: int = 12, least_words: int = 6) -> Column:
-    """Mean log ratio of the most toxic ``stretch`` words of a text; null without words."""
 
-    def strongest(text: str | None, ratios: dict[str, float]) -> float | None:
-        words = WORD.findall((text or "").lower())
+def with_rare_words(docs: DataFrame, words: Words, text_col: str) -> DataFrame:
+    """(row, found): each row of ``docs`` as a struct, and the rare words of its text.
+
+    Equal texts are looked up once, under their hash and length. Only words that aren't
+    frequent are joined, so no word is in a large share of the rows.
+    """
+    row = F.struct("*").alias("row")
+    if words.rare is None:
+        return docs.select(row, F.lit(None).cast(FOUND).alias("found"))
+    frequent = words.frequent
+
+    @F.arrow_udf("array<string>")
+    def others(texts: pa.Array) -> pa.Array:
+        ratios = frequent.table()
+        return pa.array([list(set(WORD.findall((t.as_py() or "").lower())).difference(ratios)) for t in texts], pa.list_(pa.string()))
+
+    text = F.col(text_col)
+    key = F.struct(F.xxhash64(text), F.octet_length(text)).alias("key")
+    asked = docs.select(key, F.explode(others(text)).alias("word")).distinct()
+    found = asked.join(words.rare, "word").groupBy("key").agg(F.collect_list(F.struct("word", "ratio")).alias("found"))
+    return docs.select(key, row).join(found, "key", "left").select("row", "found")
+
+
+def evidence(docs: DataFrame, words: Words, text_col: str = "text", stretch: int = 12, least_words: int = 6) -> DataFrame:
+    """(row, evidence): each row of ``docs`` with the mean log ratio of its text's most toxic ``stretch`` words; null without words."""
+    frequent = words.frequent
+
+    def strongest(text: str | None, ratios: dict[str, float], found: dict[str, float]) -> float | None:
+        own = WORD.findall((text or "").lower())
         # A word that only repeats the one before it says nothing new.
-        values = np.array([0.0 if w == v else ratios.get(w, 0.0) for v, w in zip(["", *words], words)])
+        values = np.array([0.0 if w == v else ratios.get(w) or found.get(w, 0.0) for v, w in zip(["", *own], own)])
         if not len(values):
             return None
         sums = np.concatenate([[0.0], np.cumsum(values)])
@@ -142,20 +187,22 @@ def evidence(model: Ratios, text: Column, stretch: int = 12, least_words: int =
         return float((sums[size:] - sums[:-size]).max() / max(size, least_words))
 
     @F.arrow_udf(T.DoubleType())
-    def means(texts: pa.Array) -> pa.Array:
-        ratios = model.table()
-        return pa.array([strongest(t.as_py(), ratios) for t in texts], pa.float64())
+    def means(texts: pa.Array, found: pa.Array) -> pa.Array:
+        ratios = frequent.table()
+        rare = ({x["word"]: x["ratio"] for x in f.as_py() or ()} for f in found)
+        return pa.array([strongest(t.as_py(), ratios, r) for t, r in zip(texts, rare)], pa.float64())
 
-    return means(text)
+    return with_rare_words(docs, words, text_col).select("row", means(F.col("row")[text_col], "found").alias("evidence"))
 
 
-def best_cut(ratios: Ratios, examples: DataFrame, default: float = DEFAULT_CUT) -> float:
+def best_cut(words: Words, examples: DataFrame, default: float = DEFAULT_CUT) -> float:
     """Evidence that parts the classes of ``examples`` with the least mean error; ``default`` if one class is missing.
 
     Spark counts the examples by evidence in hundredths, so few rows come back at any size.
     """
-    step = F.round(100 * F.coalesce(evidence(ratios, F.col("text")), F.lit(-10.0))).cast("int")
-    counts = examples.groupBy(step.alias("step")).agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary"))
+    step = F.round(100 * F.coalesce("evidence", F.lit(-10.0))).cast("int")
+    judged = evidence(examples.select("text", "label"), words).select(step.alias("step"), "row.label")
+    counts = judged.groupBy("step").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary"))
     steps, toxic, ordinary = np.array(counts.collect(), dtype=np.int64).reshape(-1, 3).T
     if not toxic.sum() or not ordinary.sum():
         return default
@@ -166,10 +213,13 @@ def best_cut(ratios: Ratios, examples: DataFrame, default: float = DEFAULT_CUT)
     return float(cuts[best[len(best) // 2]] - 0.5) / 100
 
 
-def toxic_score(model: Model, text: Column, slope: float = 12.0, at_cut: float = 0.3) -> Column:
-    """Score from 0 to 1; evidence just at the model's cut scores ``at_cut``, a text without words 0."""
-    odds = F.exp(slope * (evidence(model.ratios, text) - model.cut)) * (at_cut / (1 - at_cut))
-    return F.coalesce(1 - 1 / (1 + odds), F.lit(0.0))
+def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text", slope: float = 12.0, at_cut: float = 0.3) -> DataFrame:
+    """(row, score): each row of ``docs`` as a struct, so that no column name clashes, with a score from 0 to 1.
+
+    Evidence just at the model's cut scores ``at_cut``, a text without words 0.
+    """
+    odds = F.exp(slope * (F.col("evidence") - model.cut)) * (at_cut / (1 - at_cut))
+    return evidence(docs, model.words, text_col).select("row", F.coalesce(1 - 1 / (1 + odds), F.lit(0.0)).alias("score"))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: int = 200_000) -> Model:
@@ -183,12 +233,12 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     counts = word_counts(texts.join(known, "doc_id").withColumn("aside", aside)).persist()
     try:
-        ratios = log_ratios(counts.select("word", "all.*"), vocabulary)
-        if ratios is None:
+        words = log_ratios(counts.select("word", "all.*"), vocabulary)
+        if words is None:
             raise ValueError("labels of both classes are needed")
         rest = log_ratios(counts.select("word", "rest.*"), vocabulary)
     finally:
         counts.unpersist()
     if rest is None:
-        return Model(ratios, DEFAULT_CUT)
-    return Model(ratios, best_cut(rest, texts.where(aside).join(known.where(aside), "doc_id")))
+        return Model(words, DEFAULT_CUT)
+    return Model(words, best_cut(rest, texts.where(aside).join(known.where(aside), "doc_id")))

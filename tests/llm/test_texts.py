@@ -154,10 +154,18 @@ def test_toxicity_finds_insults_in_long_texts(spark):
     docs = frame(spark, [text(40, 4 * (i % 4 == 0)) for i in range(400)])
     labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("label"))
     model = toxicity.train(docs, labels)
-    ratios = model.ratios.table()
+    ratios = model.words.frequent.table()
     assert min(ratios["dimwit"], ratios["fool"]) > 2 > max(v for w, v in ratios.items() if w in words)
     odd = frame(spark, [None, "", text(2000, 0), text(2000, 0) + " you dimwit fool " + text(2000, 0)])
-    scores = [r.s for r in odd.select(toxicity.toxic_score(model, F.col("text")).alias("s")).collect()]
-    assert scores[:2] == [0.0, 0.0] and scores[2] < 0.3 < scores[3]
+    odd = odd.union(odd).withColumn("score", F.lit("own"))
+
+    def scores(m):
+        return sorted((r.row.doc_id, round(r.score, 9), r.row.score) for r in toxicity.score_toxicity(odd, m).collect())
+
+    got = scores(model)
+    assert [s for _, s, _ in got[:4]] == [0.0] * 4 and got[4][1] < 0.3 < got[6][1] and {own for _, _, own in got} == {"own"}
+    # With room for five words in the tasks, all others come from the stored table.
+    assert model.words.rare is None and scores(toxicity.train(docs, labels, vocabulary=5)) == got
+    assert toxicity.score_toxicity(odd.limit(0), model).isEmpty()
     with pytest.raises(ValueError):
         toxicity.train(docs, labels.where("label = 0"))
