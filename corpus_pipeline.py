@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents whose toxicity score is ``DECISION`` or more."""
     labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
     model = toxicity.train(docs, labels)
-    return docs.where(toxicity.toxic_score(model, F.col("text")) < DECISION)
+    return toxicity.score_toxicity(docs, model).where(F.col("score") < DECISION).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
