@@ -7,9 +7,9 @@ Tables, symbol-ridden or all-capital text and word lists stand far from it. Text
 below a minimum length have unreliable histograms and are not judged that way.
 
 Texts are read once; references come from the stored counts (some twenty numbers
-per document). Null text counts as empty and fails the length rule. Documents in a
-language without word list, or without language, are judged by the counting rules
-alone. Repeated rows are judged each for itself.
+per document). Null text counts as empty and fails the length rule. Documents without
+language, or in one with few texts, are held against the average of all texts; where there
+is no word list, only the character classes are compared. Repeated rows are judged each for itself.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from marquee.workspace import run_dir
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
-#: Very common words of each language for which there is a reference.
+#: Very common words of some languages.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "in", "is", "that", "for"],
     "de": ["der", "die", "und", "das", "von", "den", "ist", "mit"],
@@ -126,12 +126,17 @@ def fails_counts(least_words: int = 10, most_repeated: int = 20) -> Column:
     return (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
 
 
-def references(counts: DataFrame, least_words: int) -> DataFrame:
-    """Mean histograms of each language with a word list, from its sound texts."""
-    sound = counts.where(F.col("lang").isin(list(COMMON_WORDS)) & ~fails_counts() & (F.col("n_words") >= least_words))
+def references(counts: DataFrame, least_words: int) -> tuple[DataFrame, list[float] | None]:
+    """Mean histograms of sound texts: by language, stored, and the character classes of all; None without any such text."""
+    spark, path = counts.sparkSession, run_dir(counts.sparkSession, "text_references")
+    sound = counts.where(~fails_counts() & (F.col("n_words") >= least_words))
     sizes = {"chars": len(OUTSIDE) + 1, "common": WORDS_EACH + 1}
     means = [F.array(*(F.avg(F.get(name, F.lit(i))) for i in range(n))).alias(f"{name}_reference") for name, n in sizes.items()]
-    return sound.groupBy("lang").agg(*means)
+    sound.groupBy("lang").agg(F.count("*").alias("texts"), *means).write.parquet(path)
+    by_lang = spark.read.schema("lang string, texts long, chars_reference array<double>, common_reference array<double>").parquet(path)
+    weighted = (F.sum(F.col("texts") * F.get("chars_reference", F.lit(i))) / F.sum("texts") for i in range(sizes["chars"]))
+    overall = by_lang.agg(F.array(*weighted)).first()[0]
+    return by_lang, None if None in overall else overall
 
 
 def distance(p: Column, q: Column) -> Column:
@@ -145,18 +150,22 @@ def distance(p: Column, q: Column) -> Column:
 
 
 def judge(
-    docs: DataFrame, text_col: str = "text", least_words: int = 40, most_char_distance: float = 0.14, most_word_distance: float = 0.25
+    docs: DataFrame, text_col: str = "text", least_words: int = 40, most_char_distance: float = 0.14, most_word_distance: float = 0.25, least_texts: int = 20
 ) -> DataFrame:
-    """Counts, ``base_failed``, both distances and ``kept`` for each row of ``docs``."""
+    """Counts, ``base_failed``, both distances and ``kept`` for each row of ``docs``.
+
+    A language has its own reference from ``least_texts`` sound texts on.
+    """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "text_counts")
     counts = text_counts(docs, text_col)
     counts.write.parquet(path)
     counts = spark.read.schema(counts.schema).parquet(path)
-    # At most one row per language of COMMON_WORDS.
-    judged = counts.join(F.broadcast(references(counts, least_words)), "lang", "left").withColumns(
+    by_lang, overall = references(counts, least_words)
+    # Stored, so Spark knows how small it is before it chooses the join.
+    judged = counts.join(by_lang.where(F.col("texts") >= least_texts).drop("texts"), "lang", "left").withColumns(
         {
             "base_failed": fails_counts(),
-            "char_distance": distance(F.col("chars"), F.col("chars_reference")),
+            "char_distance": distance(F.col("chars"), F.coalesce("chars_reference", F.lit(overall).cast("array<double>"))),
             "word_distance": distance(F.col("common"), F.col("common_reference")),
         }
     )

@@ -44,12 +44,14 @@ def test_quality_rules(spark):
     assert all(r.base_failed and not r.kept for r in rows.values())
 
 
-def test_odd_language_is_dropped(spark):
+@pytest.mark.parametrize("lang", ["en", "fi", None])
+def test_odd_language_is_dropped(spark, lang):
     rng = random.Random(1)
     prose = [" ".join(rng.choice(["the", "of", "and", "house", "garden", "river", "stone", "walks", "slowly"]) for _ in range(80)) for _ in range(30)]
     table = " ".join(f"{rng.randint(0, 10**6)}|" for _ in range(80))
-    kept = {r.doc_id: r.kept for r in quality_rules.judge(frame(spark, [*prose, table])).collect() if not r.base_failed}
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(frame(spark, [*prose, table], lang)).collect() if not r.base_failed}
     assert not kept.pop(30) and all(kept.values())
+    assert quality_rules.judge(frame(spark, prose, lang).limit(0)).isEmpty()
 
 
 def test_benchmark_passages(spark):
