@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.operators import approx, catalogue, paging, quality, stats, titles
+from marquee.operators.also_rated import also_rated
 from marquee.operators.audience import audience, monthly_summaries
 from marquee.operators.close_titles import close_titles
 from marquee.operators.records import history_documents, null_profile, observed_nulls, to_messages
@@ -265,6 +266,11 @@ def suggest_close_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_titles(table(spark, data_dir, "title_requests"), table(spark, data_dir, "films"))
 
 
+def also_rated_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies whose raters overlap most with each movie's, written as a table; needs no trained model."""
+    return write_parquet(also_rated(triples(spark, data_dir).select("userId", "movieId")), spark, "also_rated")
+
+
 def audience_by_period(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Estimated raters per month, trailing year and to date, from one stored summary per month.
 
