@@ -1,10 +1,11 @@
 """Tokenising whole texts quickly inside Arrow functions.
 
-Byte-pair tokenizers never merge across the place where a non-blank character
-is followed by white space. A text cut at exactly those places gives the same
-ids as the whole text, and most pieces are words seen before. ``PieceEncoder``
-keeps the ids of recent pieces and sends only new ones to the tokenizer, many at
-a time, in strings of about equal size.
+Byte-pair tokenizers that part words from punctuation never merge across the place
+where a non-blank character is followed by white space, nor where a letter or digit is
+followed by a full stop or comma. A text cut at such places gives the same ids as the
+whole text, and most pieces are words seen before. ``PieceEncoder`` keeps the ids of
+recent pieces and sends only new ones to the tokenizer, those of many texts at a time,
+in strings of about equal size.
 
 The tokenizer file is read once where the job is planned and travels to the
 executors with the task (1 to 2 MB), so executors need no local copy of it.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -23,6 +24,9 @@ from marquee.llm.memory import remembered
 #: Unicode white space, as tokenizers' split patterns understand it.
 BLANK = "\t-\r \x85\xa0  -     　"
 
+#: Marks that are cut off where they end a word.
+MARKS = ".,!?;:"
+
 #: Bytes (estimated) of pieces kept per Python worker before the memory is started afresh.
 MEMORY_BYTES = 120_000_000
 
@@ -54,7 +58,10 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.keeps_blanks = bool(self.tokenizer.encode("a b", add_special_tokens=False).ids != self.tokenizer.encode("a  b", add_special_tokens=False).ids)
-        self.pieces = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+" if self.keeps_blanks else f"[^{BLANK}]+").findall
+        # A word up to its last letter or digit before marks or a blank; failing that, all up to the next blank.
+        word = rf"[^{BLANK}{MARKS}]+(?:[{MARKS}]+[^{BLANK}{MARKS}]+)*(?<=[^\W_])(?=[{BLANK}{MARKS}]|\Z)"
+        blanks = f"[{BLANK}]*" if self.keeps_blanks else ""
+        self.pieces = re.compile(f"{blanks}{word}|{blanks}[^{BLANK}]+" + f"|[{BLANK}]+" * self.keeps_blanks).findall
         self.safe_cut = re.compile(f"[^{BLANK}][{BLANK}]").search
         self.joint = "" if self.keeps_blanks else " "
         self.known: dict[str, bytes] = {}
@@ -93,21 +100,32 @@ class PieceEncoder:
         """Ids of one whole text; null counts as empty."""
         return b"".join(map(self._encode_slice, self.slices(text or "")))
 
-    def count(self, text: str | None) -> int:
-        """Number of ids of one whole text, without holding them all."""
-        return sum(len(self._encode_slice(s)) for s in self.slices(text or "")) // 4
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text in turn. New pieces of many texts go to the tokenizer together."""
+        group, size = [], 0
+        for text in texts:
+            if text and len(text) > SLICE_CHARS:
+                yield from self._encode_pieces(group)
+                yield self.encode(text)
+                group, size = [], 0
+                continue
+            group.append(self.pieces(text or ""))
+            size += len(text or "")
+            if size > SLICE_CHARS:
+                yield from self._encode_pieces(group)
+                group, size = [], 0
+        yield from self._encode_pieces(group)
 
     def _encode_slice(self, text: str) -> bytes:
-        pieces = self.pieces(text)
+        return self._encode_pieces([self.pieces(text)])[0]
+
+    def _encode_pieces(self, texts: list[list[str]]) -> list[bytes]:
+        """Ids of texts given as their pieces."""
         known = self.known
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            pass
         if self.held > MEMORY_BYTES:
             known.clear()
             self.held = 0
-        new = [p for p in set(pieces) if p not in known]
+        new = list(set().union(*texts).difference(known))
         self.held += sum(200 + 4 * len(p) for p in new)  # a piece, its ids and their places in the table
         # A piece can be joined to others if it starts at a safe place and ends in a
         # character that is not blank: all but a text's first word and its blank end.
@@ -117,7 +135,7 @@ class PieceEncoder:
             self._encode_alone([p for p in new if p not in apart])
         if joined:
             self._encode_joined(joined)
-        return b"".join(map(known.__getitem__, pieces))
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
 
 
 def encoder(json_text: str) -> PieceEncoder:

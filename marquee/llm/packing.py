@@ -43,8 +43,8 @@ def token_pieces(
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows = []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    ids = coder.encode(text.as_py()) + end
+                for doc_id, ids in zip(part.column(0).to_pylist(), coder.encode_all(t.as_py() for t in part.column(1))):
+                    ids += end
                     for n, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start : start + 4 * capacity]
                         row = (doc_id, n, start // 4, len(own) // 4, zlib.crc32(own))

@@ -23,8 +23,8 @@ def token_count(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf(T.LongType())
     def count(texts: pa.Array) -> pa.Array:
-        coder = encoder(tokenizer)
-        return pa.array((coder.count(t.as_py()) for t in texts), pa.int64())
+        ids = encoder(tokenizer).encode_all(t.as_py() for t in texts)
+        return pa.array((len(i) // 4 for i in ids), pa.int64())
 
     return count(text)
 

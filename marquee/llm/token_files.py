@@ -62,8 +62,8 @@ def write_token_files(
 
         waiting = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = coder.encode(text.as_py()) + end
+            for doc_id, ids in zip(batch.column(0), coder.encode_all(t.as_py() for t in batch.column(1))):
+                ids += end
                 held.append((doc_id.as_py(), ids))
                 waiting += len(ids) // 4
                 if waiting >= BATCH_IDS:

@@ -15,6 +15,7 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 TEXTS = [
     None, "", "  ", "one", "one two  three\n\n four\t", "x<|endoftext|> y <|endoftext|>", "a \x1cb !\x1c!", "it's we'll",
     "ΑΣ é é ́ İ x　", "naïve café \U0001f600", "word " * 3000, "z" * 5000,
+    "end. a.b$. c,,\nd.$x! ²; x_. 3.14.\n", "e\u0301. (f), \u0915\u094d. g'll. 's, <|endoftext|>. h.<|endoftext|>", ".,; " * 40 + "a." * 500,
 ]
 
 
@@ -38,7 +39,7 @@ def test_pieces_give_the_ids_of_the_whole_text(name, monkeypatch):
     for text in TEXTS * 2:
         ids = plain_ids(coder, text)
         assert coder.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
-        assert coder.count(text) == len(ids)
+    assert list(coder.encode_all(TEXTS * 2)) == [coder.encode(text) for text in TEXTS * 2]
 
 
 def test_counts(spark, docs):
