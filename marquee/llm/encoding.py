@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -33,6 +34,9 @@ MEMORY_BYTES = 120_000_000
 #: Longer texts are encoded in slices of about this many characters.
 SLICE_CHARS = 1_000_000
 
+#: Shorter texts are encoded together, about this many characters at a time.
+GROUP_CHARS = 250_000
+
 #: Characters sent to the tokenizer in one string.
 BATCH_CHARS = 16_384
 
@@ -79,8 +83,9 @@ class PieceEncoder:
                 size = 0
             groups[-1].append(piece)
             size += len(piece) + 1
-        texts = [self.joint.join(group) for group in groups]
-        for group, coded in zip(groups, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
+        # A few strings at a time, as the tokenizer's results take far more memory than the ids in them.
+        texts = (self.tokenizer.encode_batch([self.joint.join(g) for g in groups[i : i + 4]], add_special_tokens=False) for i in range(0, len(groups), 4))
+        for group, coded in zip(groups, chain.from_iterable(texts)):
             ids = np.array(coded.ids, "<u4")
             starts = np.cumsum([0] + [len(p) + len(self.joint) for p in group])
             at = np.searchsorted(np.fromiter((o[0] for o in coded.offsets), np.int64, len(ids)), starts)
@@ -111,7 +116,7 @@ class PieceEncoder:
                 continue
             group.append(self.pieces(text or ""))
             size += len(text or "")
-            if size > SLICE_CHARS:
+            if size > GROUP_CHARS:
                 yield from self._encode_pieces(group)
                 group, size = [], 0
         yield from self._encode_pieces(group)
