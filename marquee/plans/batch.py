@@ -13,7 +13,7 @@ from marquee.operators.audience import audience, monthly_summaries
 from marquee.operators.close_titles import close_titles
 from marquee.operators.records import history_documents, null_profile, observed_nulls, to_messages
 from marquee.operators.triples import split_parts
-from marquee.plans.common import records, table, triples, write_json, write_parquet
+from marquee.plans.common import JSON_RECORDS, records, table, triples, write_json, write_parquet
 from marquee.streaming.store import AppendTable
 from marquee.workspace import run_dir
 
@@ -21,14 +21,14 @@ from marquee.workspace import run_dir
 
 
 def etl_denormalised_ratings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Join ratings, users and movies into 28-field records and write them as JSON.
+    """Join ratings, users and movies into 28-field records and write them as gzipped JSON.
 
     The records go to ``records`` below ``folder`` (by default a new one). Nulls per
     column are counted while they are written, and stored beside them as ``null_counts``.
     """
     folder = folder or run_dir(spark, "etl_denormalised_ratings")
     recs, nulls = observed_nulls(records(spark, data_dir))
-    recs.write.option("ignoreNullFields", "false").json(f"{folder}/records")
+    recs.write.options(**JSON_RECORDS).json(f"{folder}/records")
     counts = spark.createDataFrame(list(nulls.get.items()), "column string, nulls long")
     counts.coalesce(1).write.json(f"{folder}/null_counts")
     return spark.read.schema(schemas.RECORD).json(f"{folder}/records")

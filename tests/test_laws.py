@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import time
 from collections import Counter
@@ -74,6 +75,29 @@ def test_etl_and_validation_leave_named_results(spark):
     assert _multiset(clean, columns) + _multiset(failing, columns) == _multiset(table(spark, folder, "film_ratings"), columns)
 
 
+def _stored(folder: str) -> int:
+    return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+
+def test_record_files_are_smaller_than_their_text(spark):
+    """Records repeat their keys and films; what a job stores of them doesn't."""
+    folder, work = tempfile.mkdtemp(prefix="made-up-"), tempfile.mkdtemp(prefix="sizes-")
+    rows = spark.range(20_000)
+    made = {
+        "film_ratings": rows.selectExpr("id % 100 userId", "id % 70 movieId", "int(id % 5 + 1) rating", "1600000000 + id * 977 timestamp"),
+        "viewers": rows.where("id < 100").selectExpr("id userId", "int(id) age", "'F' gender", "'artist' occupation", "'00000' zip"),
+        "films": rows.where("id < 70").selectExpr(
+            "id movieId", "'Film ' || id movie_title", "'04-Feb-1971' release_date", "string(null) video_release_date",
+            "'http://films.example/' || id imdb_url", *[f"int(id % {n + 2} = 0) {flag}" for n, flag in enumerate(schemas.FILM_FLAGS)],
+        ),
+    }
+    for name, made_up in made.items():
+        made_up.write.parquet(f"{folder}/{name}.parquet")
+    text = to_messages(records(spark, folder)).agg(F.sum(F.octet_length("value"))).first()[0]
+    batch.etl_denormalised_ratings(spark, folder, f"{work}/etl")
+    assert 0 < _stored(f"{work}/etl") < text / 4
+
+
 def test_shuffle_ranks(spark):
     folder = data_dir("odd")
     out = batch.shuffle_records(spark, folder)
