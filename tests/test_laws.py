@@ -16,6 +16,7 @@ from marquee.operators.triples import split_parts
 from marquee.plans import batch, streams
 from marquee.plans.common import records, table, triples
 from marquee.streaming.replay import paced_replay, staged_messages
+from marquee.workspace import shared_root
 from tests.conftest import data_dir
 
 
@@ -81,7 +82,7 @@ def _stored(folder: str) -> int:
 
 def test_record_files_are_smaller_than_their_text(spark):
     """Records repeat their keys and films; what a job stores of them doesn't."""
-    folder, work = tempfile.mkdtemp(prefix="made-up-"), tempfile.mkdtemp(prefix="sizes-")
+    folder, root, work = tempfile.mkdtemp(prefix="made-up-"), shared_root(spark).removeprefix("file:"), tempfile.mkdtemp(prefix="sizes-")
     rows = spark.range(20_000)
     made = {
         "film_ratings": rows.selectExpr("id % 100 userId", "id % 70 movieId", "int(id % 5 + 1) rating", "1600000000 + id * 977 timestamp"),
@@ -96,6 +97,9 @@ def test_record_files_are_smaller_than_their_text(spark):
     text = to_messages(records(spark, folder)).agg(F.sum(F.octet_length("value"))).first()[0]
     batch.etl_denormalised_ratings(spark, folder, f"{work}/etl")
     assert 0 < _stored(f"{work}/etl") < text / 4
+    before = _stored(root)
+    batch.shuffle_records(spark, folder)
+    assert 0 < _stored(root) - before < text / 4
 
 
 def test_shuffle_ranks(spark):
