@@ -99,6 +99,17 @@ def test_subset_repeats_and_unknown(spark, fitted):
     assert {r.userId for r in rows} == {known} and len(rows) == min(5, len(items))
 
 
+@pytest.mark.parametrize("name", ["recommend_unseen"])
+def test_no_cross_join_for_recommendations(spark, fitted, capsys, name):
+    """Users meet movies in the tasks: pairs of blocks, and their candidates, never pass through a shuffle."""
+    folder, model, users, items = fitted
+    ids = model.userFactors.select(F.col("id").alias("userId"))
+    args = {"recommend_all": [], "recommend_subset": [ids], "recommend_unseen": [ids.withColumn("movieId", F.pmod("userId", F.lit(5)))]}
+    getattr(als, name)(model, *args[name]).explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Cartesian" not in plan and "NestedLoop" not in plan
+
+
 def test_holdout_and_reload(spark, fitted):
     folder, model, users, items = fitted
     out = models.train_als_holdout(spark, folder)
