@@ -99,7 +99,7 @@ def test_subset_repeats_and_unknown(spark, fitted):
     assert {r.userId for r in rows} == {known} and len(rows) == min(5, len(items))
 
 
-@pytest.mark.parametrize("name", ["recommend_unseen", "recommend_all"])
+@pytest.mark.parametrize("name", ["recommend_unseen", "recommend_all", "recommend_subset"])
 def test_no_cross_join_for_recommendations(spark, fitted, capsys, name):
     """Users meet movies in the tasks: pairs of blocks, and their candidates, never pass through a shuffle."""
     folder, model, users, items = fitted
