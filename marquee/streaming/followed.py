@@ -28,16 +28,24 @@ def matches_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, MATCHES)
 
 
-def run_matches(lookups: DataFrame, messages: DataFrame, table: AppendTable, checkpoint: str, hours: int = 24) -> None:
-    """Read both streams to their end and add each pair of a lookup and a rating less than ``hours`` after it."""
+def matches(lookups: DataFrame, messages: DataFrame, hours: int = 24) -> DataFrame:
+    """Each pair of a lookup and a rating of its user or movie less than ``hours`` after it."""
     valid = valid_messages(messages)
     in_time = F.abs(F.unix_micros("arrival") - F.unix_micros("event_time")) <= 7 * 86_400_000_000
+    # Days are part of the key, so that a movie everyone looks up and rates is not one group for all time.
+    day = lambda time: F.floor(F.unix_micros(time) / 86_400_000_000)
+    days = F.sequence(day(F.col("requested_at")), day(F.col("requested_at") + F.expr(f"interval {hours} hours")))
     keys = F.array(F.struct(F.lit("user").alias("route"), F.col("userId").alias("arg")), F.struct(F.lit("movie").alias("route"), F.col("movieId").alias("arg")))
-    ratings = valid.where(in_time).withWatermark("event_time", LATE).select("userId", "movieId", "event_time", F.inline(keys).alias("key_route", "key_arg"))
-    asked = lookups.where("arg is not null and route in ('user', 'movie')").withWatermark("requested_at", LATE)
-    same = (F.col("route") == F.col("key_route")) & (F.col("arg") == F.col("key_arg"))
+    ratings = valid.where(in_time).withWatermark("event_time", LATE).select("userId", "movieId", "event_time", day(F.col("event_time")).alias("key_day"), F.inline(keys).alias("key_route", "key_arg"))
+    asked = lookups.where("arg is not null and route in ('user', 'movie')").withWatermark("requested_at", LATE).select("*", F.explode(days).alias("day"))
+    same = (F.col("route") == F.col("key_route")) & (F.col("arg") == F.col("key_arg")) & (F.col("day") == F.col("key_day"))
     after = (F.col("event_time") >= F.col("requested_at")) & (F.col("event_time") < F.col("requested_at") + F.expr(f"interval {hours} hours"))
-    found = asked.join(ratings, same & after).select(*MATCHES.fieldNames())
+    return asked.join(ratings, same & after).select(*MATCHES.fieldNames())
+
+
+def run_matches(lookups: DataFrame, messages: DataFrame, table: AppendTable, checkpoint: str, hours: int = 24) -> None:
+    """Read both streams to their end and add their :func:`matches`."""
+    found = matches(lookups, messages, hours)
     table.create()
 
     def each_batch(rows: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
@@ -12,6 +13,7 @@ from marquee.operators.audience import audience, monthly_summaries
 from marquee.operators.close_titles import close_titles
 from marquee.plans import batch, streams, topic
 from marquee.plans.common import table
+from marquee.streaming.followed import matches
 from marquee.streaming.ingest import IngestTargets, public_columns
 from marquee.streaming.store import AppendTable
 from tests.compare import normalise
@@ -104,6 +106,13 @@ def test_ratings_that_follow_lookups(spark, data):
         assert normalise(streams.lookups_followed_by_ratings(spark, folder, work).collect()) == normalise(want)
 
 
+def test_lookups_meet_only_ratings_of_their_days(spark):
+    """The day is a key of the join, so a movie that is looked up and rated all year is no single group."""
+    found = matches(*(table(spark, data_dir("sf0.001"), t) for t in ("lookup_requests", "rating_messages")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Join \[route#\w+, arg#\w+, day#\w+\], \[key_route#\w+, (cast\()?key_arg.*?, key_day#\w+\]", plan), plan
+
+
 def test_close_titles_by_hand(spark):
     films = spark.createDataFrame([(1, "Heat (1995)"), (2, "heat  (1995)"), (3, "Héat"), (4, None), (5, "Up"), (6, "It"), (7, "")], "movieId long, movie_title string")
     asked = spark.createDataFrame([(" HEAT (1995)\t",), ("Heat (1995)",), ("Haet (195)",), ("heat",), ("up",), ("  ",), (None,)], "title string")
