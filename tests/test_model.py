@@ -235,3 +235,9 @@ def test_title_response_matches_recommendations(spark, fitted):
         for m in row.recommendations:
             assert m.movie_title == films[m.movieId].movie_title
             assert m.genres == ", ".join(m.genre)
+
+
+def test_blocks_grow_slower_than_ratings(spark):
+    """Every vector goes to each block that needs it; ten blocks serve up to 200 million ratings."""
+    blocks = [als.AlsSettings().estimator(n).getNumItemBlocks() for n in (1_000, 40_000_000, 240_000_000)]
+    assert blocks == [10, 10, 12]
