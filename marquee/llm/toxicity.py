@@ -16,8 +16,10 @@ apart less well, as toxic passages are short and their pairs rarely come again.
 
 Counting is one aggregation over all words of all labelled documents. Every word seen
 often enough to say something counts. The ``vocabulary`` most frequent ones are sent to
-the tasks; the others stay in a stored table, which texts that hold such words are joined
-with. So memory is bounded however many words there are, and scores don't depend on it.
+the tasks as they are, and up to ``packed`` others as sorted hashes, so texts are scored
+where they are read. Only if there are still more do the others stay in a stored table,
+which texts that hold such words are joined with. So memory is bounded however many
+words there are, and scores don't depend on it.
 
 Null and empty texts have the lowest score. Labels other than 0 and 1, and labels of
 unknown documents, are left out. Repeated document rows are scored each for itself.
@@ -31,7 +33,9 @@ import zlib
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,8 +73,10 @@ class Words(NamedTuple):
     """How much likelier each word is in toxic text."""
 
     frequent: Ratios
-    #: Stored (word, ratio) of all others; None if there are no others.
-    rare: DataFrame | None
+    #: Sorted hashes of all others and their ratios; None if there are no others or too many.
+    packed: Broadcast | None = None
+    #: Stored (word, ratio) of all others where they are too many to be packed.
+    rare: DataFrame | None = None
 
 
 class Model(NamedTuple):
@@ -120,7 +126,31 @@ def word_counts(examples: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(*sums).select("word", counted("all"), counted("rest"))
 
 
-def log_ratios(counts: DataFrame, vocabulary: int) -> Words | None:
+def hashes(words: list[str]) -> np.ndarray:
+    """64 bits for each word, the same in every process."""
+    return pd.util.hash_array(np.array(words, dtype=object), categorize=False).view(np.int64)
+
+
+def packed_ratios(rare: DataFrame) -> Broadcast:
+    """(word, ratio) rows as two arrays in the order of the words' hashes, 16 bytes a word, sent to the tasks."""
+
+    @F.arrow_udf(T.LongType())
+    def hashed(words: pa.Array) -> pa.Array:
+        return pa.array(hashes(words.to_pylist()))
+
+    rows = rare.select(hashed("word").alias("hash"), "ratio").orderBy("hash").toArrow()
+    return rare.sparkSession.sparkContext.broadcast((rows["hash"].to_numpy(), rows["ratio"].to_numpy()))
+
+
+def looked_up(words: list[str], packed: Broadcast) -> dict[str, float]:
+    """Those of ``words`` that are packed, with their ratios."""
+    known, ratios = packed.value
+    wanted = hashes(words)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return {words[i]: float(ratios[at[i]]) for i in np.flatnonzero(known[at] == wanted)}
+
+
+def log_ratios(counts: DataFrame, vocabulary: int, packed: int) -> Words | None:
     """For each word of (word, toxic, ordinary, shared) that says something, how much likelier it is in toxic text; None without both classes."""
     discounts = [F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_freed") for c in ("toxic", "ordinary")]
     total = counts.agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "shared")), *discounts).first()
@@ -139,10 +169,14 @@ def log_ratios(counts: DataFrame, vocabulary: int) -> Words | None:
     top = stored.orderBy(F.desc("seen"), "word").limit(vocabulary).toArrow()
     frequent = Ratios("\n".join(top["word"].to_pylist()).encode(), top["ratio"].to_numpy().astype("f8").tobytes())
     if top.num_rows < vocabulary:
-        return Words(frequent, None)
+        return Words(frequent)
     word, seen = top["word"][-1].as_py(), top["seen"][-1].as_py()
     beyond = (F.col("seen") < seen) | ((F.col("seen") == seen) & (F.col("word") > word))
-    return Words(frequent, stored.where(beyond).select("word", "ratio"))
+    others = stored.where(beyond).select("word", "ratio")
+    n = others.count()
+    if n > packed:
+        return Words(frequent, rare=others)
+    return Words(frequent, packed_ratios(others) if n else None)
 
 
 #: Rare words of one text with their ratios.
@@ -150,7 +184,7 @@ FOUND = "array<struct<word:string,ratio:double>>"
 
 
 def with_rare_words(docs: DataFrame, words: Words, text_col: str) -> DataFrame:
-    """(row, found): each row of ``docs`` as a struct, and the rare words of its text.
+    """(row, found): each row of ``docs`` as a struct, and the words of its text that are only stored.
 
     Equal texts are looked up once, under their hash and length. Only words that aren't
     frequent are joined, so no word is in a large share of the rows.
@@ -174,10 +208,12 @@ def with_rare_words(docs: DataFrame, words: Words, text_col: str) -> DataFrame:
 
 def evidence(docs: DataFrame, words: Words, text_col: str = "text", stretch: int = 12, least_words: int = 6) -> DataFrame:
     """(row, evidence): each row of ``docs`` with the mean log ratio of its text's most toxic ``stretch`` words; null without words."""
-    frequent = words.frequent
+    frequent, packed = words.frequent, words.packed
 
     def strongest(text: str | None, ratios: dict[str, float], found: dict[str, float]) -> float | None:
         own = WORD.findall((text or "").lower())
+        if packed and (others := list(set(own).difference(ratios))):
+            found = looked_up(others, packed)
         # A word that only repeats the one before it says nothing new.
         values = np.array([0.0 if w == v else ratios.get(w) or found.get(w, 0.0) for v, w in zip(["", *own], own)])
         if not len(values):
@@ -222,7 +258,21 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text", slope:
     return evidence(docs, model.words, text_col).select("row", F.coalesce(1 - 1 / (1 + odds), F.lit(0.0)).alias("score"))
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: int = 200_000) -> Model:
+#: Bits that mark labelled ids: 16 MB at most, whatever the number of labels.
+MARKS = 1 << 27
+
+
+def perhaps_labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose ``doc_id`` isn't in ``known``, told by one bit for each id's hash, so that their texts needn't move."""
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(MARKS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place)
+    marks = known.groupBy(bucket).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = texts.select("*", bucket).join(F.broadcast(marks), "bucket").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return marked.select(texts.columns)
+
+
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: int = 200_000, packed: int = 4_000_000) -> Model:
     """Models from ``docs`` and the ``label`` of their ids.
 
     The join is a sort-merge join at any size: only as much text moves as is labelled
@@ -230,13 +280,14 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     known = labels.where("label in (0, 1)").select("doc_id", "label").hint("merge")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
+    texts = perhaps_labelled(texts, known)
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     counts = word_counts(texts.join(known, "doc_id").withColumn("aside", aside)).persist()
     try:
-        words = log_ratios(counts.select("word", "all.*"), vocabulary)
+        words = log_ratios(counts.select("word", "all.*"), vocabulary, packed)
         if words is None:
             raise ValueError("labels of both classes are needed")
-        rest = log_ratios(counts.select("word", "rest.*"), vocabulary)
+        rest = log_ratios(counts.select("word", "rest.*"), vocabulary, packed)
     finally:
         counts.unpersist()
     if rest is None:

@@ -142,7 +142,7 @@ def test_quality_model_holds_on_held_out_rows(spark):
         quality_model.score_quality(docs, labels.where("label = 1"), held_out=F.lit(False))
 
 
-def test_toxicity_finds_insults_in_long_texts(spark):
+def test_toxicity_finds_insults_in_long_texts(spark, capsys):
     """Mild made-up insults among neutral words."""
     rng = random.Random(7)
     words = [f"{a}{b}" for a in "bdfgklmn" for b in ("ora", "ile", "unt", "esk")]
@@ -166,8 +166,13 @@ def test_toxicity_finds_insults_in_long_texts(spark):
 
     got = scores(model)
     assert [s for _, s, _ in got[:4]] == [0.0] * 4 and got[4][1] < 0.3 < got[6][1] and {own for _, _, own in got} == {"own"}
-    # With room for five words in the tasks, all others come from the stored table.
+    # With room for five words in the tasks, the hashes of all others are sent, and no text moves to be scored.
     assert model.words.rare is None and scores(toxicity.train(docs, labels, vocabulary=5)) == got
+    toxicity.score_toxicity(odd, toxicity.train(docs, labels, vocabulary=5)).explain()
+    assert "Join" not in capsys.readouterr().out
+    # Without room for these, they come from the stored table.
+    stored = toxicity.train(docs, labels, vocabulary=5, packed=0)
+    assert stored.words.rare is not None and scores(stored) == got
     assert toxicity.score_toxicity(odd.limit(0), model).isEmpty()
     with pytest.raises(ValueError):
         toxicity.train(docs, labels.where("label = 0"))
