@@ -142,6 +142,14 @@ def test_quality_model_holds_on_held_out_rows(spark):
         quality_model.score_quality(docs, labels.where("label = 1"), held_out=F.lit(False))
 
 
+def test_texts_without_label_do_not_move(spark):
+    docs = spark.range(3000).selectExpr("nullif(id, 7) doc_id", "'a' text")
+    known = spark.range(0, 3000, 100).selectExpr("cast(id as int) doc_id")
+    left = {r.doc_id for r in toxicity.perhaps_labelled(docs, known).collect()}
+    assert left >= set(range(0, 3000, 100)) and len(left) < 40
+    assert toxicity.perhaps_labelled(docs, known.limit(0)).isEmpty()
+
+
 def test_toxicity_finds_insults_in_long_texts(spark, capsys):
     """Mild made-up insults among neutral words."""
     rng = random.Random(7)
