@@ -3,9 +3,9 @@
 Byte-pair tokenizers that part words from punctuation never merge across the place
 where a non-blank character is followed by white space, nor where a letter or digit is
 followed by a full stop or comma. A text cut at such places gives the same ids as the
-whole text, and most pieces are words seen before. ``PieceEncoder`` keeps the ids of
-recent pieces and sends only new ones to the tokenizer, those of many texts at a time,
-in strings of about equal size.
+whole text, and most pieces are words seen before. ``PieceEncoder`` cuts texts at their
+spaces, keeps the ids of words it has met and sends only new ones to the tokenizer, those
+of many texts at a time, in strings of about equal size.
 
 The tokenizer file is read once where the job is planned and travels to the
 executors with the task (1 to 2 MB), so executors need no local copy of it.
@@ -28,7 +28,7 @@ BLANK = "\t-\r \x85\xa0  -     　"
 #: Marks that are cut off where they end a word.
 MARKS = ".,!?;:"
 
-#: Bytes (estimated) of pieces kept per Python worker before the memory is started afresh.
+#: Bytes (estimated) of words kept per Python worker before half of them are forgotten.
 MEMORY_BYTES = 120_000_000
 
 #: Longer texts are encoded in slices of about this many characters.
@@ -38,7 +38,10 @@ SLICE_CHARS = 1_000_000
 GROUP_CHARS = 250_000
 
 #: Characters sent to the tokenizer in one string.
-BATCH_CHARS = 16_384
+BATCH_CHARS = 4096
+
+#: How byte-level vocabularies write a space.
+BYTE_BLANK = "\u0120"
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -67,31 +70,62 @@ class PieceEncoder:
         blanks = f"[{BLANK}]*" if self.keeps_blanks else ""
         self.pieces = re.compile(f"{blanks}{word}|{blanks}[^{BLANK}]+" + f"|[{BLANK}]+" * self.keeps_blanks).findall
         self.safe_cut = re.compile(f"[^{BLANK}][{BLANK}]").search
-        self.joint = "" if self.keeps_blanks else " "
+        # Which ids begin a word (with its blank), or end one where blanks are dropped.
+        self.edges = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.edges[i] = token[0] == BYTE_BLANK if self.keeps_blanks else bool(suffix) and token.endswith(suffix)
         self.known: dict[str, bytes] = {}
         self.held = 0
 
-    def _encode_alone(self, pieces: list[str]) -> None:
-        for piece, coded in zip(pieces, self.tokenizer.encode_batch(pieces, add_special_tokens=False)):
-            self.known[piece] = np.array(coded.ids, "<u4").tobytes()
-
-    def _encode_joined(self, pieces: list[str]) -> None:
+    def _keys(self, text: str) -> list[str]:
+        """The text's pieces as they are remembered.
+
+        Where blanks count, a piece goes without the space before it, as most have one; those
+        without, and blanks alone, get a space at the end instead.
+        """
+        if not self.keeps_blanks:
+            return self.pieces(text)
+        return [p[1:] if p[0] == " " and not p[-1].isspace() else p + " " for p in self.pieces(text)]
+
+    def _piece(self, key: str) -> str:
+        if not self.keeps_blanks:
+            return key
+        return key[:-1] if key.endswith(" ") else " " + key
+
+    def _words(self, text: str) -> list[str]:
+        """The text cut at its spaces, which is faster than ``_keys``; words can still hold several pieces."""
+        words = text.split(" ")
+        if self.keeps_blanks:
+            if words[0][-1:].isspace():
+                return self._keys(text)
+            words[0] += " "
+        return words
+
+    def _encode_alone(self, keys: list[str]) -> None:
+        for key, coded in zip(keys, self.tokenizer.encode_batch_fast(list(map(self._piece, keys)), add_special_tokens=False)):
+            self.known[key] = np.array(coded.ids, "<u4").tobytes()
+
+    def _encode_joined(self, words: list[str]) -> None:
+        """Ids of words of letters alone, many in one string."""
         groups, size = [[]], 0
-        for piece in pieces:
+        for word in words:
             if size > BATCH_CHARS:
                 groups.append([])
                 size = 0
-            groups[-1].append(piece)
-            size += len(piece) + 1
+            groups[-1].append(word)
+            size += len(word) + 1
         # A few strings at a time, as the tokenizer's results take far more memory than the ids in them.
-        texts = (self.tokenizer.encode_batch([self.joint.join(g) for g in groups[i : i + 4]], add_special_tokens=False) for i in range(0, len(groups), 4))
+        texts = (self.tokenizer.encode_batch_fast([self._piece(" ".join(g)) for g in groups[i : i + 16]], add_special_tokens=False) for i in range(0, len(groups), 16))
         for group, coded in zip(groups, chain.from_iterable(texts)):
             ids = np.array(coded.ids, "<u4")
-            starts = np.cumsum([0] + [len(p) + len(self.joint) for p in group])
-            at = np.searchsorted(np.fromiter((o[0] for o in coded.offsets), np.int64, len(ids)), starts)
+            at = np.flatnonzero(self.edges[ids])
+            if len(at) != len(group):  # the tokenizer parts one of the words
+                self._encode_alone(group)
+                continue
+            bounds = (4 * np.append(at, len(ids)) if self.keeps_blanks else 4 * np.append(0, at + 1)).tolist()
             raw = ids.tobytes()
-            for i, piece in enumerate(group):
-                self.known[piece] = raw[4 * at[i] : 4 * at[i + 1]]
+            self.known.update(zip(group, map(raw.__getitem__, map(slice, bounds, bounds[1:]))))
 
     def slices(self, text: str) -> Iterator[str]:
         """The text in order, cut only where a word is followed by white space."""
@@ -110,37 +144,44 @@ class PieceEncoder:
         group, size = [], 0
         for text in texts:
             if text and len(text) > SLICE_CHARS:
-                yield from self._encode_pieces(group)
+                yield from self._encode_words(group)
                 yield self.encode(text)
                 group, size = [], 0
                 continue
-            group.append(self.pieces(text or ""))
+            group.append(self._words(text or ""))
             size += len(text or "")
             if size > GROUP_CHARS:
-                yield from self._encode_pieces(group)
+                yield from self._encode_words(group)
                 group, size = [], 0
-        yield from self._encode_pieces(group)
+        yield from self._encode_words(group)
 
     def _encode_slice(self, text: str) -> bytes:
-        return self._encode_pieces([self.pieces(text)])[0]
+        return self._encode_words([self._words(text)])[0]
 
-    def _encode_pieces(self, texts: list[list[str]]) -> list[bytes]:
-        """Ids of texts given as their pieces."""
+    def _encode_words(self, texts: list[list[str]]) -> list[bytes]:
+        """Ids of texts given as their words."""
         known = self.known
         if self.held > MEMORY_BYTES:
-            known.clear()
-            self.held = 0
-        new = list(set().union(*texts).difference(known))
-        self.held += sum(200 + 4 * len(p) for p in new)  # a piece, its ids and their places in the table
-        # A piece can be joined to others if it starts at a safe place and ends in a
-        # character that is not blank: all but a text's first word and its blank end.
-        joined = [p for p in new if not self.keeps_blanks or (p[0] in " \n\t\r" and not p[-1].isspace())]
-        if len(joined) < len(new):
-            apart = set(joined)
-            self._encode_alone([p for p in new if p not in apart])
-        if joined:
-            self._encode_joined(joined)
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
+            # Frequent words are met first, so the later half goes.
+            for _ in range((len(known) + 1) // 2):
+                known.popitem()
+            self.held //= 2
+        new = set().union(*texts).difference(known)
+        if self.keeps_blanks and (loose := {w for w in new if not w or (w[-1] != " " and w[-1].isspace())}):
+            # No cut is safe between two blanks, so words that end in one are never remembered.
+            texts = [words if loose.isdisjoint(words) else self._keys("".join(map(self._piece, words))) for words in texts]
+            new = set().union(*texts).difference(known)
+        plain = set(filter(str.isalpha, new))
+        mixed = {w: self._keys(self._piece(w)) for w in new - plain}
+        parts = set().union(*mixed.values()).difference(known, plain)
+        letters = set(filter(str.isalpha, parts))
+        self._encode_joined([*plain, *letters])
+        self._encode_alone(list(parts - letters))
+        for word, keys in mixed.items():
+            if word not in parts:
+                known[word] = b"".join(map(known.__getitem__, keys))
+        self.held += sum(map(len, new)) * 4 + 200 * (len(new) + len(parts))  # a word, its ids and their places in the table
+        return [b"".join(map(known.__getitem__, words)) for words in texts]
 
 
 def encoder(json_text: str) -> PieceEncoder:

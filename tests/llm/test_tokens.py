@@ -42,6 +42,19 @@ def test_pieces_give_the_ids_of_the_whole_text(name, monkeypatch):
     assert list(coder.encode_all(TEXTS * 2)) == [coder.encode(text) for text in TEXTS * 2]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_first_words_stay_known_when_memory_is_full(name, monkeypatch):
+    monkeypatch.setattr("marquee.llm.encoding.MEMORY_BYTES", 20_000)
+    coder = PieceEncoder(tokenizer_json(name))
+    common = "we met these words first"
+    coder.encode(common)
+    for i in range(60):  # words made up for the test
+        text = " ".join("x" + chr(97 + i % 26) * (i // 26 + 1) + chr(97 + j) for j in range(20))
+        assert coder.encode(text) == b"".join(t.to_bytes(4, "little") for t in plain_ids(coder, text))
+    assert set(common.split()[1:]) <= set(coder.known)
+    assert len(coder.known) < 300
+
+
 def test_counts(spark, docs):
     source = tokenizer_json(FILES[0])
     coder = PieceEncoder(source)
