join_similar_documents: keep shingle sets and shared prefixes between comparisons

Symptom: Joining similar documents shuffled almost five times what it read.
Evidence: On 0.51 GB of documents, 2,477 MB were written to shuffles. 1,126 MB of that were all texts, moved twice to find those of known near copies; about 380 MB were the prefixes of all texts, grouped again after each merge of classes.
Fix: Shingle sets are kept, so only texts not compared before are looked up. After a merge, only prefixes that several classes shared before are grouped. Blocks of a class are laid out by set sizes, and the sets join last.
Effect: at 0.6 GB of input CPU 1194 -> 1173 s, shuffle 4.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 9.20 -> 8.54 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 6736 -> 5342 s, shuffle 51.53 -> 19.31 GB, spill 0.00 -> 0.00 GB, read 89.83 -> 83.78 GB, longest task 43 -> 44 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 0.6 GB of input CPU 713 -> 826 s, shuffle 1.41 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.96 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -162,6 +162,7 @@ class Join:
         self.spark, self.texts, self.size, self.least = texts.sparkSession, texts, size, least  # texts: (node, text)
         self.nodes = nodes  # (node, trees, class)
         self.links: DataFrame | None = None  # (a, b, similarity)
+        self.sets: DataFrame | None = None  # (node, shingles, size) of the texts compared so far
 
     def stored(self, df: DataFrame) -> DataFrame:
         path = run_dir(self.spark, "near_copies")
@@ -171,12 +172,22 @@ class Join:
     def under_prefixes(self, depth: int) -> DataFrame:
         """(tree, prefix, node, class) where texts of several classes share a prefix."""
         labels = self.nodes.select("node", "class", F.posexplode("trees").alias("tree", "label"))
-        rows = labels.select("node", "class", "tree", F.shiftrightunsigned("label", 8 * (SLOTS - depth)).alias("prefix"))
+        return self.apart(labels.select("node", "class", "tree", F.shiftrightunsigned("label", 8 * (SLOTS - depth)).alias("prefix")))
+
+    def apart(self, rows: DataFrame) -> DataFrame:
+        """Of (tree, prefix, node, class) rows, those under prefixes that several classes share."""
         shared = rows.groupBy("tree", "prefix").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y")
         return self.stored(rows.join(shared.select("tree", "prefix"), ["tree", "prefix"]))
 
+    def still_apart(self, rows: DataFrame) -> DataFrame:
+        """What ``under_prefixes`` gives after a merge, from the rows it gave before: classes only grow together."""
+        return self.apart(rows.drop("class").join(self.nodes.select("node", "class"), "node"))
+
     def shingled(self, nodes: DataFrame) -> DataFrame:
-        """(node, shingles) of the texts in ``nodes``, each named once."""
+        """(node, shingles, size) of the texts in ``nodes``, each named once.
+
+        Sets are kept, so that only texts not compared before are looked up among all texts.
+        """
         size = self.size
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,12 +197,17 @@ class Join:
                     own = [np.unique(shingles(t.as_py(), size)).view(np.int64) for t in part.column(1)]
                     yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own, pa.list_(pa.int64()))], names=["node", "shingles"])
 
-        return self.stored(self.texts.join(nodes, "node", "left_semi").mapInArrow(sets, "node long, shingles array<long>"))
+        nodes = self.stored(nodes)
+        new = nodes if self.sets is None else self.stored(nodes.join(self.sets.select("node"), "node", "left_anti"))
+        found = self.texts.join(new, "node", "left_semi").mapInArrow(sets, "node long, shingles array<long>")
+        found = self.stored(found.withColumn("size", F.size("shingles")))
+        self.sets = found if self.sets is None else self.sets.unionByName(found)
+        return self.sets.join(nodes, "node", "left_semi")
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Links among (a, b) pairs: those whose shingle sets are similar enough."""
         pairs = self.stored(pairs)
-        found = self.shingled(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        found = self.shingled(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()).select("node", "shingles")
         both = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
         common = F.size(F.array_intersect("x", "y"))
         links = both.select("a", "b", (common / (F.size("x") + F.size("y") - common)).alias("similarity"))
@@ -221,10 +237,11 @@ class Join:
 
         members = self.nodes.join(near.select("class").distinct(), "class", "left_semi").select("node", "class")
         sides = near.select("node", "class", F.lit(True).alias("asks")).unionByName(members.withColumn("asks", F.lit(False)))
-        rows = sides.join(self.shingled(sides.select("node").distinct()), "node")
+        found = self.shingled(sides.select("node").distinct())
+        rows = sides.join(found.select("node", "size"), "node")
 
         def parts(side: Column) -> Column:
-            return F.ceil(F.greatest(F.sum(F.when(side, F.size("shingles"))) / BLOCK, F.count_if(side) / BLOCK_TEXTS)).cast("int")
+            return F.ceil(F.greatest(F.sum(F.when(side, F.col("size"))) / BLOCK, F.count_if(side) / BLOCK_TEXTS)).cast("int")
 
         # Each part of the asking texts meets each part of the class in a block of its own.
         rows = rows.join(rows.groupBy("class").agg(parts(F.col("asks")).alias("m"), parts(~F.col("asks")).alias("n")), "class")
@@ -232,7 +249,8 @@ class Join:
         every = [F.sequence(F.lit(0), F.col(c) - 1) for c in ("m", "n")]
         rows = rows.withColumn("i", F.explode(F.when(F.col("asks"), own[0]).otherwise(every[0])))
         rows = rows.withColumn("j", F.explode(F.when(F.col("asks"), every[1]).otherwise(own[1])))
-        # The rows lie by class so far; the blocks of a large class are to spread over all tasks.
+        # The sets come last, and the blocks of a large class are to spread over all tasks.
+        rows = rows.join(found.select("node", "shingles"), "node")
         blocks = rows.select("class", "i", "j", "asks", "node", "shingles").repartition("class", "i", "j").groupBy("class", "i", "j")
         return self.stored(blocks.applyInArrow(block, "node long, other long, similarity double, n_links long"))
 
@@ -271,11 +289,11 @@ class Join:
 
         # Many near copies are alike without being like the central one. Each tree names other
         # texts to compare with, so that such copies find their class among a few dozen.
-        rows = self.under_prefixes(depth)
+        rows = self.still_apart(rows)
         named = [F.max(F.struct(F.xxhash64("node", "tree", F.lit(i)), "node", "class")) for i in range(3)]
         self.link_with(rows, rows.groupBy("tree", "prefix").agg(F.array(*named).alias("named")).select("tree", "prefix", F.explode("named").alias("first")))
 
-        rows = self.under_prefixes(depth)
+        rows = self.still_apart(rows)
         place = ["tree", "prefix", "class"]
         sizes = rows.groupBy(place).agg(F.count("*").alias("size"))
         placed = rows.join(sizes, place)
@@ -331,7 +349,7 @@ def join_rows(rows: DataFrame, size: int = 5, least: float = 0.8, recall: float
     lowest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     copies = join.stored(named.groupBy("copy").agg(lowest.alias("own")).select("copy", "own", F.col("own.row").alias("node")))
     unique = signed.withColumnRenamed("row", "node").join(copies.select("node"), "node", "left_semi")
-    join.nodes = unique.select("node", "trees", F.col("node").alias("class"))
+    join.nodes = join.stored(unique.select("node", "trees", F.col("node").alias("class")))
     depth = SLOTS - 1
     join.match(depth)
     while depth > 3 and join.missed(depth) > 1 - recall:

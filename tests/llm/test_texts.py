@@ -114,6 +114,27 @@ def test_repeated_rows_and_ids(spark):
     assert sorted(tuple(r) for r in kept.collect()) == [(1, "a b c"), (1, "d e f"), (3, "g h i")]
 
 
+def test_compared_texts_are_not_read_again(spark):
+    texts = spark.createDataFrame([(1, "a b c"), (2, None), (3, "d e f")], "node long, text string")
+    join = near_copies.Join(texts, texts, 5, 0.8)
+    before = {r.node: r.shingles for r in join.shingled(texts.where("node < 3").select("node")).collect()}
+    join.texts = texts.where("node = 3")
+    after = {r.node: r.shingles for r in join.shingled(texts.select("node")).collect()}
+    assert sorted(after) == [1, 2, 3] and before == {k: after[k] for k in (1, 2)}
+    assert [len(after[k]) for k in (1, 2, 3)] == [1, 0, 1]
+
+
+def test_prefixes_after_a_merge(spark):
+    """Texts 1 and 2 become one class; only the prefix that 3 shares with them still has two."""
+    nodes = spark.createDataFrame([(1, [8, 9], 1), (2, [8, 9], 2), (3, [7, 9], 3), (4, [], 4)], "node long, trees array<long>, class long")
+    join = near_copies.Join(nodes, nodes, 5, 0.8)
+    rows = join.under_prefixes(near_copies.SLOTS)
+    join.nodes = nodes.withColumn("class", F.when(F.col("node") == 2, 1).otherwise(F.col("class")))
+    left = sorted((r.tree, r.prefix, r.node, r["class"]) for r in join.still_apart(rows).collect())
+    assert left == [(1, 9, 1, 1), (1, 9, 2, 1), (1, 9, 3, 3)]
+    assert left == sorted((r.tree, r.prefix, r.node, r["class"]) for r in join.under_prefixes(near_copies.SLOTS).collect())
+
+
 def test_single_links_to_a_crowd_are_found(spark):
     """Each of the last 40 texts is just similar enough to one text of a large class, and to no other."""
     base = [f"v{i}" for i in range(400)]
