publish_rating_dataset: clean the ratings once and reuse the new numbers

Symptom: The release read 60 million rows for 5.7 million ratings.
Evidence: The cleaned ratings were worked out three times, for the numbers of users, of movies and for the release. The released rows were then read again for both sets of numbers, and once more as a sample for the random order.
Fix: The cleaned ratings are stored once. The user and movie files take their numbers from the tables that hold them, and the random order deals rows out at random, which needs no sample.
Effect: at 1 GB of input CPU 1498 -> 954 s, shuffle 5.77 -> 4.24 GB, spill 0.01 -> 0.00 GB, read 4.49 -> 2.87 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 740 -> 706 MB; at 6 GB of input CPU 7160 -> 3846 s, shuffle 38.01 -> 26.38 GB, spill 0.65 -> 0.45 GB, read 27.14 -> 17.56 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1355 -> 896 s, shuffle 5.02 -> 3.82 GB, spill 0.17 -> 0.11 GB, read 3.88 -> 2.52 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 874 -> 1007 MB.

@@ -14,15 +14,19 @@ def numbers(rows: DataFrame, id_col: str, number: str) -> DataFrame:
     return numbered.select(id_col, (F.col("position") + 1).alias(number))
 
 
-def renumbered(ratings: DataFrame) -> DataFrame:
-    """Rating rows with ``user_no`` and ``item_no`` in front; repeats are kept."""
-    users, items = numbers(ratings, "userId", "user_no"), numbers(ratings, "movieId", "item_no")
+def renumbered(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Rating rows with their ``numbers`` ``user_no`` and ``item_no`` in front; repeats are kept."""
     return ratings.join(users, "userId").join(items, "movieId").select("user_no", "item_no", *ratings.columns)
 
 
-def renamed(table: DataFrame, released: DataFrame, id_col: str, number: str) -> DataFrame:
-    """Rows of ``table`` in the release, one per id, with the number in place of the id."""
-    kept = table.dropDuplicates([id_col]).join(released.select(id_col, number).distinct(), id_col)
+def shuffled(rows: DataFrame) -> DataFrame:
+    """The rows in random order, dealt to tasks at random: unlike a global sort, this needs no sample of them first."""
+    return rows.withColumn("_at", F.rand()).repartition("_at").sortWithinPartitions("_at").drop("_at")
+
+
+def renamed(table: DataFrame, numbered: DataFrame, id_col: str, number: str) -> DataFrame:
+    """Rows of ``table`` in the release, one per id, with the number from ``numbered`` in place of the id."""
+    kept = table.dropDuplicates([id_col]).join(numbered, id_col)
     return kept.select(number, *(c for c in table.columns if c != id_col))
 
 

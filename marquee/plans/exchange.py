@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import quality, release
-from marquee.plans.common import table
+from marquee.plans.common import table, write_parquet
 from marquee.sources.exports import FIELDS, FILES, import_lines
 from marquee.workspace import run_dir
 
@@ -38,7 +38,10 @@ def publish_rating_dataset(spark: SparkSession, data_dir: str, folder: str | Non
     """
     folder = folder or run_dir(spark, "release")
     viewers, films = table(spark, data_dir, "viewers"), table(spark, data_dir, "films")
-    rows = release.renumbered(quality.active_user_ratings(table(spark, data_dir, "film_ratings"), viewers, films))
+    active = quality.active_user_ratings(table(spark, data_dir, "film_ratings"), viewers, films)
+    active = write_parquet(active, spark, "active_user_ratings")  # read for each numbering and for the release
+    users, items = release.numbers(active, "userId", "user_no"), release.numbers(active, "movieId", "item_no")
+    rows = release.renumbered(active, users, items)
     rows.write.parquet(f"{folder}/numbered")
     released = spark.read.schema(rows.schema).parquet(f"{folder}/numbered")
 
@@ -46,9 +49,9 @@ def publish_rating_dataset(spark: SparkSession, data_dir: str, folder: str | Non
         plain = {"sep": sep, "escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         df.write.options(**plain).csv(f"{folder}/{name}")
 
-    write(released.select("user_no", "item_no", "rating", "timestamp").orderBy(F.rand()), "ratings", "\t")
+    write(release.shuffled(released.select("user_no", "item_no", "rating", "timestamp")), "ratings", "\t")
     complete = viewers.join(quality.complete_users(viewers), "userId", "left_semi")
-    write(release.renamed(complete, released, "userId", "user_no"), "users", "|")
-    write(release.renamed(films, released, "movieId", "item_no"), "movies", "|")
+    write(release.renamed(complete, users, "userId", "user_no"), "users", "|")
+    write(release.renamed(films, items, "movieId", "item_no"), "movies", "|")
     release.totals(released).write.json(f"{folder}/totals")
     return released

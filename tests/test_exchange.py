@@ -7,6 +7,7 @@ import csv
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import release
 from marquee.plans.common import table
 from marquee.plans.exchange import delimited_exports_import, publish_rating_dataset
 from marquee.sources.exports import FILES, import_lines
@@ -55,6 +56,23 @@ def test_import_agrees_with_csv_reader(spark, tmp_path, tables):
     assert n == {f: sum(r.valid and r.file == f for r in got) for f in FILES} | {"quarantine": sum(not r.valid for r in got)}
 
 
+def test_released_rows_are_shuffled_without_a_sample(spark):
+    rows = spark.range(2000).union(spark.range(5)).coalesce(1)
+    mixed = release.shuffled(rows)
+    assert "rangepartitioning" not in mixed._jdf.queryExecution().toString()
+    got = [r.id for r in mixed.collect()]
+    assert sorted(got) == sorted([*range(2000), *range(5)])
+    assert sum(a < b for a, b in zip(got, got[1:])) < 1200  # about half of the neighbours ascend
+
+
+def test_ratings_are_cleaned_once(spark, tmp_path, monkeypatch):
+    """The numberings read what was stored, not the ratings file again."""
+    seen, numbers = [], release.numbers
+    monkeypatch.setattr(release, "numbers", lambda rows, *names: seen.extend(rows.inputFiles()) or numbers(rows, *names))
+    publish_rating_dataset(spark, data_dir("sf0.001"), str(tmp_path))
+    assert seen and not any("film_ratings" in f for f in seen)
+
+
 def test_release(spark, tmp_path):
     folder = str(tmp_path)
     rows = publish_rating_dataset(spark, data_dir("sf0.001"), folder)
